@@ -45,7 +45,7 @@ def model_scorer(model) -> Scorer:
 
     def score(df: DataFrame) -> DataFrame:
         out = model.transform(df)
-        return out.drop(*[c for c in out.columns if c.startswith("_features")])
+        return out.drop(*[c for c in out.columns if c.startswith("_f_") or c == "_features"])
 
     return score
 
