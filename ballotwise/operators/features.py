@@ -24,7 +24,10 @@ from ballotwise.functions.parties import flag_to_int, party_lean
 from ballotwise.operators.cleaning import legislative_races
 
 MONEY = "decimal(18,2)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _in_window(col: str, start, end) -> Column:
@@ -119,10 +122,10 @@ def candidate_money(
     joined = cands.join(totals, [*scope, "candidate_name", "election_date"], "left")
     return joined.select(
         *cands.columns,
-        F.coalesce(F.col("raised"), ZERO).cast(MONEY).alias("cand_total_raised"),
+        F.coalesce(F.col("raised"), _zero()).cast(MONEY).alias("cand_total_raised"),
         F.coalesce(F.col("n_ind"), F.lit(0)).cast("long").alias("num_ind_donors"),
-        F.coalesce(F.col("s_ind"), ZERO).cast(MONEY).alias("sum_ind_donations"),
-        F.coalesce(F.col("s_pty"), ZERO).cast(MONEY).alias("money_from_party"),
+        F.coalesce(F.col("s_ind"), _zero()).cast(MONEY).alias("sum_ind_donations"),
+        F.coalesce(F.col("s_pty"), _zero()).cast(MONEY).alias("money_from_party"),
     )
 
 
@@ -138,7 +141,7 @@ def race_level(df: DataFrame, scopes: DataFrame | None = None, width: int = 1) -
     out = df.withColumns(
         {
             "candidate_count": F.count("candidate_name").over(wr),
-            "race_total_raised": F.coalesce(race_raised, ZERO).cast(MONEY),
+            "race_total_raised": F.coalesce(race_raised, _zero()).cast(MONEY),
             "race_vote_total": race_votes.cast("long"),
             "_race_n": F.count(F.lit(1)).over(wr),
             "_ind_total": ind_total,

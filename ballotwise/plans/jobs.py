@@ -154,7 +154,7 @@ class CampaignJob:
         cands = write_and_reload(self.candidate_rows, self.stage_path("candidates"))
         races = write_and_reload(cleaning.race_table(self.raw_results), self.stage_path("races"))
         resolved = linkage.resolve_names(self.money, self.name_map)
-        linked = linkage.link_contributions(resolved, self.cand_keys).select(
+        columns = [
             "contest_name",
             "election_date",
             "candidate_name",
@@ -162,11 +162,12 @@ class CampaignJob:
             "transaction_date",
             "transaction_amount",
             "donor_entity_type",
-        )
+        ]
+        linked = linkage.link_contributions(resolved, self.cand_keys).select(*columns)
         path = self.stage_path("linked")
         write_stage(linked, path, partition_by="election_date")
         return {
             "candidates": cands,
             "races": races,
-            "linked": self.spark.read.parquet(path),
+            "linked": self.spark.read.parquet(path).select(*columns),
         }

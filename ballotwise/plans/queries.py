@@ -63,7 +63,7 @@ def ingest_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     write_stage(bad, job.stage_path("quarantine"))
     path = job.stage_path("contributions")
     write_stage(good, path, partition_by="election_date")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*good.columns)
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,9 @@ def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct statewide candidate rows."""
-    return CampaignJob(spark, data_dir).candidate_rows
+    return CampaignJob(spark, data_dir).candidate_rows.select(
+        *CAND, "party_name", "incumbent_flag", "write_in_flag", "vote_total", "party_id"
+    )
 
 
 def race_table(spark: SparkSession, data_dir: str) -> DataFrame:
