@@ -9,7 +9,7 @@ and up; see :func:`candidate_pairs`), and only those pairs are scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotwise.config import MATCH_THRESHOLD
@@ -38,6 +38,7 @@ def _tokenised(names: DataFrame, name_col: str) -> DataFrame:
         .filter(F.size("toks") > 0)
         .withColumn("s", F.array_join("toks", " "))
         .withColumn("slen", F.length("s"))
+        .withColumn("grams", _tagged_grams(F.col("s"), F.col("slen")))
     )
 
 
@@ -71,56 +72,60 @@ def _token_prefix_pairs(rec: DataFrame, bal: DataFrame) -> DataFrame:
     )
 
 
-def _gram_elements(names: DataFrame, side: str) -> DataFrame:
-    """Padded bigrams of a name's sorted word string, tagged with their occurrence."""
-    padded = F.concat(F.lit(" "), F.col("s"), F.lit(" "))
-    grams = F.transform(F.sequence(F.lit(1), F.col("slen") + 1), lambda i: F.substring(padded, i, 2))
-    tagged = F.transform(
+def _tagged_grams(s: Column, slen: Column) -> Column:
+    """Padded bigrams of a word string, each tagged with its occurrence number.
+
+    ``xy#2`` is the second ``xy`` of the string, so the intersection of two
+    tagged arrays has the size of the multiset intersection of the bigrams.
+    """
+    padded = F.concat(F.lit(" "), s, F.lit(" "))
+    grams = F.transform(F.sequence(F.lit(1), slen + 1), lambda i: F.substring(padded, i, 2))
+    return F.transform(
         grams,
-        lambda g, i: F.struct(
-            g.alias("g"),
-            F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).alias("occ"),
-        ),
+        lambda g, i: F.concat(g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")),
     )
-    return names.select(
-        F.lit(side).alias("side"), "name", "slen", F.explode(tagged).alias("el")
-    ).select("side", "name", "slen", "el.g", "el.occ")
 
 
 def _gram_prefix_pairs(rec: DataFrame, bal: DataFrame) -> DataFrame:
-    """Pairs sharing an element of both sides' rare-bigram prefixes.
+    """Pairs whose word strings could reach the ratio threshold, by bigram counting.
 
     For word strings x and y, every padded bigram lost to a deletion or
     insertion bounds the common bigram count by 3 LCS - |x| - |y| + 1.
-    The word-string ratio passes 80 only if LCS >= 0.4025 (|x| + |y|),
-    which also forces the shorter string to be at least 0.6736 times the
-    longer, so the pair shares more than 0.347 |x| + 1 bigrams (counted
-    with multiplicity). A name of length L has L + 1 bigrams; with
-    bigrams ordered globally from rarest, any two names sharing at least
-    floor(0.347 L) + 1 of them share one within their first
-    L + 1 - floor(0.347 L) (prefix filtering). The bigram multiset of
-    space-joined words does not depend on word order, so one string per
-    name serves every pair. Pairs whose lengths are too far apart for
-    the ratio to pass are dropped after the join.
+    The word-string ratio passes 80 only if LCS >= 0.4025 (|x| + |y|), so
+    the pair shares at least 0.2075 (|x| + |y|) + 1 bigrams (counted with
+    multiplicity); that also forces the shorter string to be at least
+    0.6736 times the longer, so the pair shares more than 0.347 |x| + 1.
+    A name of length L has L + 1 bigrams; with bigrams ordered globally
+    from rarest, any two names sharing at least floor(0.347 L) + 1 of them
+    share one within their first L + 1 - floor(0.347 L) (prefix
+    filtering), so an equi-join on prefix bigrams finds every such pair.
+    The pairs found are then verified with the exact length and bigram
+    count bounds. The bigram multiset of space-joined words does not
+    depend on word order, so one string per name serves every pair.
     """
-    both = _gram_elements(rec, "r").unionByName(_gram_elements(bal, "b"))
-    freq = both.groupBy("g", "occ").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("side", "name").orderBy("freq", "g", "occ")
+    both = rec.select(F.lit("r").alias("side"), "name", "slen", F.explode("grams").alias("g")).unionByName(
+        bal.select(F.lit("b").alias("side"), "name", "slen", F.explode("grams").alias("g"))
+    )
+    freq = both.groupBy("g").agg(F.count(F.lit(1)).alias("freq"))
+    w = Window.partitionBy("side", "name").orderBy("freq", "g")
     prefix = (
-        both.join(freq, ["g", "occ"])
+        both.join(freq, "g")
         .withColumn("rn", F.row_number().over(w))
         .filter(F.col("rn") <= F.col("slen") + 1 - F.floor(F.col("slen") * 0.347))
     )
-    r_pre = prefix.filter(F.col("side") == "r").select(
-        F.col("name").alias("recipient_name"), F.col("slen").alias("rlen"), "g", "occ"
-    )
-    b_pre = prefix.filter(F.col("side") == "b").select(
-        F.col("name").alias("ballot_name"), F.col("slen").alias("blen"), "g", "occ"
-    )
+    r_pre = prefix.filter(F.col("side") == "r").select(F.col("name").alias("recipient_name"), "g")
+    b_pre = prefix.filter(F.col("side") == "b").select(F.col("name").alias("ballot_name"), "g")
+    pairs = r_pre.join(b_pre, "g").select("recipient_name", "ballot_name").distinct()
+    r_side = rec.select(F.col("name").alias("recipient_name"), F.col("slen").alias("rlen"), F.col("grams").alias("rg"))
+    b_side = bal.select(F.col("name").alias("ballot_name"), F.col("slen").alias("blen"), F.col("grams").alias("bg"))
+    total = F.col("rlen") + F.col("blen")
+    common = F.size(F.array_intersect("rg", "bg"))
     short, long_ = F.least("rlen", "blen"), F.greatest("rlen", "blen")
     return (
-        r_pre.join(b_pre, ["g", "occ"])
+        pairs.join(r_side, "recipient_name")
+        .join(b_side, "ballot_name")
         .filter(short * 5975 >= long_ * 4025)
+        .filter(common * 10000 >= total * 2075 + 10000)
         .select("recipient_name", "ballot_name")
     )
 
