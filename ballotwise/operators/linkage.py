@@ -16,6 +16,7 @@ from ballotwise.config import MATCH_THRESHOLD
 from ballotwise.functions.names import ballot_order, name_tokens, token_set_score
 from ballotwise.operators.cleaning import typed_results
 from ballotwise.operators.common import broadcast_if_small
+from ballotwise.sources.stages import checkpoint_dir
 
 # Lowest threshold for which the blocking below is lossless.
 _MIN_LOSSLESS_THRESHOLD = 80
@@ -38,7 +39,6 @@ def _tokenised(names: DataFrame, name_col: str) -> DataFrame:
         .filter(F.size("toks") > 0)
         .withColumn("s", F.array_join("toks", " "))
         .withColumn("slen", F.length("s"))
-        .withColumn("grams", _tagged_grams(F.col("s"), F.col("slen")))
     )
 
 
@@ -139,8 +139,18 @@ def candidate_pairs(recipients: DataFrame, ballots: DataFrame) -> DataFrame:
     the first two, the bigram-prefix join every pair that can pass on the
     third, so no pair scoring above 80 is ever lost.
     """
-    rec = _tokenised(recipients, "recipient_name")
-    bal = _tokenised(ballots, "ballot_name")
+    # The distinct-name tables are small. Checkpointing the word strings
+    # before deriving bigrams keeps the bigram expressions from re-running
+    # the tokenisation per element, keeps them out of the optimizer's view
+    # of the upstream scan, and cuts lineage before the pair joins.
+    checkpoint_dir(recipients.sparkSession)
+    rec, bal = (
+        _tokenised(names, col)
+        .checkpoint(eager=True)
+        .withColumn("grams", _tagged_grams(F.col("s"), F.col("slen")))
+        .checkpoint(eager=True)
+        for names, col in ((recipients, "recipient_name"), (ballots, "ballot_name"))
+    )
     return _token_prefix_pairs(rec, bal).unionByName(_gram_prefix_pairs(rec, bal)).distinct()
 
 
