@@ -23,8 +23,13 @@ _MIN_LOSSLESS_THRESHOLD = 80
 
 
 def recipient_names(contributions: DataFrame) -> DataFrame:
-    """Distinct filed recipient names, upper-cased and in ballot order."""
-    return contributions.select(ballot_order("recipient_candidate_name").alias("recipient_name")).distinct()
+    """Distinct filed recipient names, upper-cased and in ballot order.
+
+    The raw names are made distinct first (a map-side partial aggregate),
+    so the reordering runs once per distinct name rather than per filing.
+    """
+    raw = contributions.select("recipient_candidate_name").distinct()
+    return raw.select(ballot_order("recipient_candidate_name").alias("recipient_name")).distinct()
 
 
 def ballot_names(results: DataFrame) -> DataFrame:
@@ -32,46 +37,16 @@ def ballot_names(results: DataFrame) -> DataFrame:
     return typed_results(results).select(F.col("candidate_name").alias("ballot_name")).distinct()
 
 
-def _tokenised(names: DataFrame, name_col: str) -> DataFrame:
-    toks = name_tokens(name_col)
+def _tokenised(names: DataFrame) -> DataFrame:
+    """Word tokens, word string and its length of each (side, name)."""
     return (
-        names.select(F.col(name_col).alias("name"), toks.alias("toks"))
+        names.select("side", "name", name_tokens("name").alias("toks"))
         .filter(F.size("toks") > 0)
         .withColumn("s", F.array_join("toks", " "))
         .withColumn("slen", F.length("s"))
     )
 
 
-def _token_prefix_pairs(rec: DataFrame, bal: DataFrame) -> DataFrame:
-    """Pairs sharing a token from either side's rare-token prefix.
-
-    If the shared words of a pair make up at least about two thirds of
-    one side's text (the only way the shared-words ratios pass 80), that
-    side's unshared words cost at most a third of its length. Ordering a
-    name's words from globally rarest to most common, the shortest run
-    whose cost (length plus a space) exceeds a third of the name must
-    therefore contain a shared word.
-    """
-    rt = rec.select(F.lit("r").alias("side"), "name", "slen", F.explode("toks").alias("tok"))
-    bt = bal.select(F.lit("b").alias("side"), "name", "slen", F.explode("toks").alias("tok"))
-    both = rt.unionByName(bt)
-    freq = both.groupBy("tok").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("side", "name").orderBy("freq", "tok").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = both.join(freq, "tok").withColumn(
-        "cost_before", F.coalesce(F.sum(F.length("tok") + 1).over(w), F.lit(0))
-    )
-    prefix = ranked.filter(F.col("cost_before") * 3 <= F.col("slen"))
-    r_pre = prefix.filter(F.col("side") == "r").select(F.col("name").alias("recipient_name"), "tok")
-    b_pre = prefix.filter(F.col("side") == "b").select(F.col("name").alias("ballot_name"), "tok")
-    r_all = rt.select(F.col("name").alias("recipient_name"), "tok")
-    b_all = bt.select(F.col("name").alias("ballot_name"), "tok")
-    return (
-        r_pre.join(b_all, "tok")
-        .select("recipient_name", "ballot_name")
-        .unionByName(r_all.join(b_pre, "tok").select("recipient_name", "ballot_name"))
-    )
-
-
 def _tagged_grams(s: Column, slen: Column) -> Column:
     """Padded bigrams of a word string, each tagged with its occurrence number.
 
@@ -86,46 +61,116 @@ def _tagged_grams(s: Column, slen: Column) -> Column:
     )
 
 
-def _gram_prefix_pairs(rec: DataFrame, bal: DataFrame) -> DataFrame:
+def _min_lcs(total: Column) -> Column:
+    """Smallest LCS for which round(200 LCS / total) exceeds 80.
+
+    The ratio rounds half to even, so it passes only when
+    400 LCS > 161 total.
+    """
+    return F.floor(total * 161 / 400) + 1
+
+
+def _min_common_grams(total: Column) -> Column:
+    """Fewest shared padded bigrams a pair of this total length needs to pass.
+
+    Each character outside the LCS removes at most two bigrams of its own
+    string and each character inserted on the other side splits at most
+    one more, so two strings share at least 3 LCS - total + 1 bigrams.
+    """
+    return _min_lcs(total) * 3 - total + 1
+
+
+def _elements(names: DataFrame) -> DataFrame:
+    """Every word (kind ``t``) and tagged bigram (kind ``g``) of every name, with its prefix flag.
+
+    Elements are ordered per name from globally rarest to most common, in
+    one frequency count and one window for both kinds.
+
+    Words: if the shared words of a pair make up at least about two thirds
+    of one side's text (the only way the shared-words ratios pass 80),
+    that side's unshared words cost at most a third of its length, so the
+    shortest rarest-first run of words whose cost (length plus a space)
+    exceeds a third of the name must contain a shared word. Bigrams: a
+    name of length L has L + 1 of them and any passing partner shares more
+    than 0.347 L + 1 (see :func:`_gram_pairs`), so a shared one lies
+    within the first L + 1 - floor(0.347 L).
+    """
+    words = names.select(
+        "side", "name", "slen", F.lit("t").alias("kind"), F.explode("toks").alias("elem")
+    ).withColumn("w", F.length("elem") + 1)
+    grams = names.select(
+        "side", "name", "slen", F.lit("g").alias("kind"), F.explode("grams").alias("elem")
+    ).withColumn("w", F.lit(1))
+    both = words.unionByName(grams)
+    freq = both.groupBy("kind", "elem").agg(F.count(F.lit(1)).alias("freq"))
+    w = Window.partitionBy("side", "kind", "name").orderBy("freq", "elem")
+    ranked = (
+        both.join(freq, ["kind", "elem"])
+        .withColumn("pos", F.row_number().over(w))
+        .withColumn("cost_before", F.sum("w").over(w) - F.col("w"))
+    )
+    prefix = F.when(F.col("kind") == "t", F.col("cost_before") * 3 <= F.col("slen")).otherwise(
+        F.col("pos") <= F.col("slen") + 1 - F.floor(F.col("slen") * 0.347)
+    )
+    return ranked.select("side", "kind", "name", "slen", "elem", "pos", prefix.alias("pre"))
+
+
+def _token_pairs(elems: DataFrame) -> DataFrame:
+    """Pairs sharing a word from the rare-word prefix of either side."""
+    words = elems.filter(F.col("kind") == "t")
+    r_all = words.filter(F.col("side") == "r").select(F.col("name").alias("recipient_name"), "elem", F.col("pre").alias("rpre"))
+    b_all = words.filter(F.col("side") == "b").select(F.col("name").alias("ballot_name"), "elem", F.col("pre").alias("bpre"))
+    return (
+        r_all.filter("rpre")
+        .join(b_all, "elem")
+        .select("recipient_name", "ballot_name")
+        .unionByName(r_all.join(b_all.filter("bpre"), "elem").select("recipient_name", "ballot_name"))
+    )
+
+
+def _gram_pairs(elems: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs whose word strings could reach the ratio threshold, by bigram counting.
 
-    For word strings x and y, every padded bigram lost to a deletion or
-    insertion bounds the common bigram count by 3 LCS - |x| - |y| + 1.
-    The word-string ratio passes 80 only if LCS >= 0.4025 (|x| + |y|), so
-    the pair shares at least 0.2075 (|x| + |y|) + 1 bigrams (counted with
-    multiplicity); that also forces the shorter string to be at least
-    0.6736 times the longer, so the pair shares more than 0.347 |x| + 1.
-    A name of length L has L + 1 bigrams; with bigrams ordered globally
-    from rarest, any two names sharing at least floor(0.347 L) + 1 of them
-    share one within their first L + 1 - floor(0.347 L) (prefix
-    filtering), so an equi-join on prefix bigrams finds every such pair.
-    The pairs found are then verified with the exact length and bigram
-    count bounds. The bigram multiset of space-joined words does not
-    depend on word order, so one string per name serves every pair.
+    The word-string ratio passes 80 only if LCS > 0.4025 (|x| + |y|)
+    (:func:`_min_lcs`), which forces the shorter string to be at least
+    0.6736 times the longer and the pair to share at least
+    :func:`_min_common_grams` padded bigrams (counted with multiplicity),
+    more than 0.347 |x| + 1 for any partner. Prefix filtering then finds
+    every such pair with an equi-join on prefix bigrams.
+
+    Each join row is filtered before any pair is formed: the two lengths
+    must allow the LCS bound, and the bigram must sit early enough in
+    both names that the bigrams from it onward could still reach the
+    pair's own minimum count. The first shared bigram of a passing pair
+    always meets that positional bound, since every shared bigram comes
+    at or after it in both orders, so no pair is lost. Surviving pairs are
+    verified with the exact bigram count. The bigram multiset of
+    space-joined words does not depend on word order, so one string per
+    name serves every pair.
     """
-    both = rec.select(F.lit("r").alias("side"), "name", "slen", F.explode("grams").alias("g")).unionByName(
-        bal.select(F.lit("b").alias("side"), "name", "slen", F.explode("grams").alias("g"))
+    pre = elems.filter((F.col("kind") == "g") & F.col("pre"))
+    r_pre = pre.filter(F.col("side") == "r").select(
+        F.col("name").alias("recipient_name"), "elem", F.col("pos").alias("rpos"), F.col("slen").alias("rlen")
     )
-    freq = both.groupBy("g").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("side", "name").orderBy("freq", "g")
-    prefix = (
-        both.join(freq, "g")
-        .withColumn("rn", F.row_number().over(w))
-        .filter(F.col("rn") <= F.col("slen") + 1 - F.floor(F.col("slen") * 0.347))
+    b_pre = pre.filter(F.col("side") == "b").select(
+        F.col("name").alias("ballot_name"), "elem", F.col("pos").alias("bpos"), F.col("slen").alias("blen")
     )
-    r_pre = prefix.filter(F.col("side") == "r").select(F.col("name").alias("recipient_name"), "g")
-    b_pre = prefix.filter(F.col("side") == "b").select(F.col("name").alias("ballot_name"), "g")
-    pairs = r_pre.join(b_pre, "g").select("recipient_name", "ballot_name").distinct()
-    r_side = rec.select(F.col("name").alias("recipient_name"), F.col("slen").alias("rlen"), F.col("grams").alias("rg"))
-    b_side = bal.select(F.col("name").alias("ballot_name"), F.col("slen").alias("blen"), F.col("grams").alias("bg"))
     total = F.col("rlen") + F.col("blen")
+    remaining = F.least(F.col("rlen") + 1 - F.col("rpos"), F.col("blen") + 1 - F.col("bpos"))
+    pairs = (
+        r_pre.join(b_pre, "elem")
+        .filter(F.least("rlen", "blen") >= _min_lcs(total))
+        .filter(remaining + 1 >= _min_common_grams(total))
+        .select("recipient_name", "ballot_name", "rlen", "blen")
+        .distinct()
+    )
+    r_side = names.filter(F.col("side") == "r").select(F.col("name").alias("recipient_name"), F.col("grams").alias("rg"))
+    b_side = names.filter(F.col("side") == "b").select(F.col("name").alias("ballot_name"), F.col("grams").alias("bg"))
     common = F.size(F.array_intersect("rg", "bg"))
-    short, long_ = F.least("rlen", "blen"), F.greatest("rlen", "blen")
     return (
         pairs.join(r_side, "recipient_name")
         .join(b_side, "ballot_name")
-        .filter(short * 5975 >= long_ * 4025)
-        .filter(common * 10000 >= total * 2075 + 10000)
+        .filter(common >= _min_common_grams(total))
         .select("recipient_name", "ballot_name")
     )
 
@@ -135,23 +180,27 @@ def candidate_pairs(recipients: DataFrame, ballots: DataFrame) -> DataFrame:
 
     The token-set score is the best of three ratios: shared words against
     each side's full word string, and the two full word strings against
-    each other. The token-prefix join keeps every pair that can pass on
+    each other. The word-prefix join keeps every pair that can pass on
     the first two, the bigram-prefix join every pair that can pass on the
     third, so no pair scoring above 80 is ever lost.
     """
-    # The distinct-name tables are small. Checkpointing the word strings
-    # before deriving bigrams keeps the bigram expressions from re-running
-    # the tokenisation per element, keeps them out of the optimizer's view
-    # of the upstream scan, and cuts lineage before the pair joins.
-    checkpoint_dir(recipients.sparkSession)
-    rec, bal = (
-        _tokenised(names, col)
-        .checkpoint(eager=True)
-        .withColumn("grams", _tagged_grams(F.col("s"), F.col("slen")))
-        .checkpoint(eager=True)
-        for names, col in ((recipients, "recipient_name"), (ballots, "ballot_name"))
+    # Both sides go through one table of distinct names, partitioned by
+    # name so the per-name element window needs no further shuffle.
+    # Checkpointing the word strings before deriving bigrams keeps the
+    # bigram expressions from re-running the tokenisation per element and
+    # cuts lineage before the pair joins; the element table is
+    # checkpointed once because both joins read it.
+    spark = recipients.sparkSession
+    checkpoint_dir(spark)
+    names = (
+        recipients.select(F.lit("r").alias("side"), F.col("recipient_name").alias("name"))
+        .unionByName(ballots.select(F.lit("b").alias("side"), F.col("ballot_name").alias("name")))
+        .repartition("side", "name")
     )
-    return _token_prefix_pairs(rec, bal).unionByName(_gram_prefix_pairs(rec, bal)).distinct()
+    names = _tokenised(names).checkpoint(eager=True)
+    names = names.withColumn("grams", _tagged_grams(F.col("s"), F.col("slen"))).checkpoint(eager=True)
+    elems = _elements(names).checkpoint(eager=True)
+    return _token_pairs(elems).unionByName(_gram_pairs(elems, names)).distinct()
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
