@@ -91,7 +91,13 @@ def token_set_score_of_tokens(ta, tb) -> int:
     return max(_ratio(t0, t1), _ratio(t0, t2), _ratio(t1, t2))
 
 
-@F.pandas_udf(T.IntegerType())
-def token_set_score(ta: pd.Series, tb: pd.Series) -> pd.Series:
+def _token_set_scores(ta: pd.Series, tb: pd.Series) -> pd.Series:
     """Vectorised token-set score of two token-array columns."""
     return pd.Series([token_set_score_of_tokens(a, b) for a, b in zip(ta, tb)], dtype="int32")
+
+
+# The score is a pure function, but it is declared non-deterministic so the
+# optimizer never copies it below a distinct or a union (scoring every
+# duplicate join row) nor evaluates it once for a filter and again for
+# the projection.
+token_set_score = F.pandas_udf(_token_set_scores, T.IntegerType()).asNondeterministic()

@@ -163,6 +163,7 @@ def _gram_pairs(elems: DataFrame, names: DataFrame) -> DataFrame:
         .filter(remaining + 1 >= _min_common_grams(total))
         .select("recipient_name", "ballot_name", "rlen", "blen")
         .distinct()
+        .repartition(_spread(elems.sparkSession), "recipient_name")
     )
     r_side = names.filter(F.col("side") == "r").select(F.col("name").alias("recipient_name"), F.col("grams").alias("rg"))
     b_side = names.filter(F.col("side") == "b").select(F.col("name").alias("ballot_name"), F.col("grams").alias("bg"))
@@ -200,7 +201,17 @@ def candidate_pairs(recipients: DataFrame, ballots: DataFrame) -> DataFrame:
     names = _tokenised(names).checkpoint(eager=True)
     names = names.withColumn("grams", _tagged_grams(F.col("s"), F.col("slen"))).checkpoint(eager=True)
     elems = _elements(names).checkpoint(eager=True)
-    return _token_pairs(elems).unionByName(_gram_pairs(elems, names)).distinct()
+    pairs = _token_pairs(elems).unionByName(_gram_pairs(elems, names)).distinct()
+    # Scoring costs far more per pair than the pair's bytes suggest, so the
+    # pairs are spread over a fixed number of partitions (adaptive
+    # execution would pack them into very few) keyed by recipient, which
+    # the per-recipient best match then reuses without another shuffle.
+    return pairs.repartition(_spread(spark), "recipient_name")
+
+
+def _spread(spark) -> int:
+    """Partition count for CPU-heavy per-pair work: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
