@@ -84,7 +84,9 @@ class TransactionStore:
         others = [c for c in SOURCE_COLUMNS if c not in ("transaction_id", "loaded_at")]
         latest = rows.groupBy("transaction_id").agg(
             F.max(F.struct("loaded_at", *others)).alias("r"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"),
+            # A set, not a list: copies of one version collapse map-side, so a
+            # transaction filed many times never gathers its copies in one task.
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),
         )
         state = latest.select("transaction_id", "r.loaded_at", *[F.col(f"r.{c}") for c in others], "seen")
         path = self._version_path(version)
