@@ -183,25 +183,26 @@ def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] =
     )
 
 
-def _rmse(df: DataFrame, label: str, pred: str) -> DataFrame:
-    e = F.col(label).cast("double") * 100 - F.col(pred).cast("double") * 100
-    return df.agg(F.sqrt(F.avg(e * e)).alias("rmse"))
-
-
 # Cross-validation -------------------------------------------------------
 
 
 def _fold_scores(
     folded: DataFrame, fold: int, feature_cols: Sequence[str], label: str, params: dict
 ) -> tuple[float, float]:
-    train = folded.filter(F.col("fold") != fold)
-    test = folded.filter(F.col("fold") == fold)
-    model = fit_forest(train, feature_cols, label, **params)
-    test_pred = normalise_by_race(predict(model, test))
-    train_pred = predict(model, train)
-    rmse_test = _rmse(test_pred, label, "pred_vote_pct").first()["rmse"]
-    rmse_train = _rmse(train_pred, label, "prediction").first()["rmse"]
-    return rmse_test, rmse_train
+    model = fit_forest(folded.filter(F.col("fold") != fold), feature_cols, label, **params)
+    # Folds hold whole races, so normalising every row by its race sum gives
+    # test rows their test-only race shares; one prediction pass and one
+    # aggregate then yield both errors.
+    scored = normalise_by_race(predict(model, folded))
+    is_test = F.col("fold") == fold
+    y = F.col(label).cast("double") * 100
+    e_test = y - F.col("pred_vote_pct").cast("double") * 100
+    e_train = y - F.col("prediction").cast("double") * 100
+    row = scored.agg(
+        F.sqrt(F.avg(F.when(is_test, e_test * e_test))).alias("test"),
+        F.sqrt(F.avg(F.when(~is_test, e_train * e_train))).alias("train"),
+    ).first()
+    return row["test"], row["train"]
 
 
 def cross_validate(

@@ -96,3 +96,30 @@ def test_feature_importance(spark, data_root):
     assert sum(r.importance_pct for r in rows) == pytest.approx(100.0)
     assert {r.feature: r.importance_pct for r in rows}["random_variable"] == 0.0
     assert sorted(r.rank for r in rows) == list(range(1, 13))
+
+
+def test_fold_scores_match_separate_scoring(spark):
+    import datetime as dt
+
+    # Made-up races: six races of three candidates, two features, whole races per fold.
+    rows = [
+        (f"Race {r}", dt.date(2016, 6, 7), f"C{r}{c}", float(r + c), float((r * c) % 4), (c + 1) / 6.0, r % 3)
+        for r in range(6)
+        for c in range(3)
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "contest_name string, election_date date, candidate_name string, x1 double, x2 double, "
+        "vote_share double, fold int",
+    )
+    params = {"num_trees": 3, "max_depth": 3, "seed": 14, "features_per_split": "all"}
+    got_test, got_train = models._fold_scores(df, 1, ["x1", "x2"], "vote_share", params)
+
+    model = models.fit_forest(df.filter("fold != 1"), ["x1", "x2"], "vote_share", **params)
+    test = models.predict(model, df.filter("fold = 1")).toPandas()
+    train = models.predict(model, df.filter("fold != 1")).toPandas()
+    share = test.prediction / test.groupby("contest_name").prediction.transform("sum")
+    want_test = float(np.sqrt(np.mean((100 * test.vote_share - 100 * share) ** 2)))
+    want_train = float(np.sqrt(np.mean((100 * train.vote_share - 100 * train.prediction) ** 2)))
+    assert got_test == pytest.approx(want_test, rel=1e-9)
+    assert got_train == pytest.approx(want_train, rel=1e-9)
