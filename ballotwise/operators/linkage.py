@@ -187,10 +187,10 @@ def candidate_pairs(recipients: DataFrame, ballots: DataFrame) -> DataFrame:
     """
     # Both sides go through one table of distinct names, partitioned by
     # name so the per-name element window needs no further shuffle.
-    # Checkpointing the word strings before deriving bigrams keeps the
-    # bigram expressions from re-running the tokenisation per element and
-    # cuts lineage before the pair joins; the element table is
-    # checkpointed once because both joins read it.
+    # Checkpointing the word strings cuts lineage right after the scan of
+    # the filings, and keeps the bigram expressions (computed from the
+    # stored strings) from re-running the tokenisation per element. The
+    # element table is checkpointed once because both joins read it.
     spark = recipients.sparkSession
     checkpoint_dir(spark)
     names = (
@@ -199,7 +199,7 @@ def candidate_pairs(recipients: DataFrame, ballots: DataFrame) -> DataFrame:
         .repartition("side", "name")
     )
     names = _tokenised(names).checkpoint(eager=True)
-    names = names.withColumn("grams", _tagged_grams(F.col("s"), F.col("slen"))).checkpoint(eager=True)
+    names = names.withColumn("grams", _tagged_grams(F.col("s"), F.col("slen")))
     elems = _elements(names).checkpoint(eager=True)
     pairs = _token_pairs(elems).unionByName(_gram_pairs(elems, names)).distinct()
     # Scoring costs far more per pair than the pair's bytes suggest, so the
