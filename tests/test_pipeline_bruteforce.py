@@ -216,3 +216,25 @@ def test_recommendations(spark, case, party, priority):
     got = queries.recommend_candidates(spark, folder, party, priority).orderBy("position").collect()
     assert [(r.contest_name, r.election_date, r.favorite) for r in got] == expected
     assert [r.position for r in got] == list(range(1, len(expected) + 1))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scoped_features_equal_single_windows(spark, data_root, scale):
+    import datetime as dt
+
+    from ballotwise.config import DEFAULT_AS_OF, SCENARIO_START
+    from ballotwise.plans.jobs import CampaignJob
+
+    from conftest import assert_same_rows
+
+    job = CampaignJob(spark, f"{data_root}/{scale}", "scoped-features-test")
+    # An empty window (as-of before its start), a mid-cycle date, the day after a primary, the default.
+    dates = [dt.date(2016, 12, 31), dt.date(2017, 9, 30), dt.date(2018, 6, 6), DEFAULT_AS_OF]
+    scopes = spark.createDataFrame(
+        [(d, SCENARIO_START, d) for d in dates], "as_of date, window_start date, window_end date"
+    )
+    scoped = job.features(SCENARIO_START, DEFAULT_AS_OF, scopes=scopes).cache()
+    for d in dates:
+        single = job.features(SCENARIO_START, d)
+        got = scoped.filter(scoped["as_of"] == d).select(*single.columns)
+        assert_same_rows(got.collect(), single.collect())
