@@ -145,14 +145,12 @@ class CampaignJob:
 
     # Jobs -----------------------------------------------------------------
 
-    def clean_and_link(self) -> dict[str, DataFrame]:
-        """Raw tables to candidate, race and linked contribution tables.
+    def linked(self) -> DataFrame:
+        """Money attached to ballot candidates, written partitioned by election date.
 
-        Writes ``candidates``, ``races`` and ``linked`` (partitioned by
-        election date) and returns them read back.
+        Unfunded candidates get one zero row; the table is read back so
+        later steps start from the written files.
         """
-        cands = write_and_reload(self.candidate_rows, self.stage_path("candidates"))
-        races = write_and_reload(cleaning.race_table(self.raw_results), self.stage_path("races"))
         resolved = linkage.resolve_names(self.money, self.name_map)
         columns = [
             "contest_name",
@@ -166,8 +164,14 @@ class CampaignJob:
         linked = linkage.link_contributions(resolved, self.cand_keys).select(*columns)
         path = self.stage_path("linked")
         write_stage(linked, path, partition_by="election_date")
-        return {
-            "candidates": cands,
-            "races": races,
-            "linked": self.spark.read.parquet(path).select(*columns),
-        }
+        return self.spark.read.parquet(path).select(*columns)
+
+    def clean_and_link(self) -> dict[str, DataFrame]:
+        """Raw tables to candidate, race and linked contribution tables.
+
+        Writes ``candidates``, ``races`` and ``linked`` (partitioned by
+        election date) and returns them read back.
+        """
+        cands = write_and_reload(self.candidate_rows, self.stage_path("candidates"))
+        races = write_and_reload(cleaning.race_table(self.raw_results), self.stage_path("races"))
+        return {"candidates": cands, "races": races, "linked": self.linked()}

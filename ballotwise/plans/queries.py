@@ -167,7 +167,7 @@ def resolve_recipient_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money rows attached to ballot candidates; unfunded candidates get a zero row."""
-    return CampaignJob(spark, data_dir, "link_contributions").clean_and_link()["linked"]
+    return CampaignJob(spark, data_dir, "link_contributions").linked()
 
 
 def clean_and_link(spark: SparkSession, data_dir: str) -> DataFrame:
