@@ -7,6 +7,9 @@ of a corpus is encoded by dictionary lookups.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,54 +21,94 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 #: Texts are encoded in slices of about this many characters.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+
+#: Latin letters, then ASCII punctuation without the apostrophe.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
     """Encode texts into little-endian ids, word by word.
 
-    The cache keeps the first ``max_words`` distinct words, which include
-    the frequent ones; later words are encoded anew in each slice, so memory
-    stays bounded on any corpus. The first text of every ``encode`` call is
-    also encoded whole; a tokenizer for which the word-wise result differs
-    raises ``ValueError``.
+    The tokenizer must lower-case, part letters from punctuation, mark word
+    ends and drop white space. The first text of every slice is also encoded
+    whole; ``ValueError`` tells of a tokenizer for which the results differ.
+
+    The cache keeps the first ``max_words`` distinct words, which include the
+    frequent ones; later words are encoded anew in each slice, so memory
+    stays bounded on any corpus.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.whole.encode_special_tokens = True
+        spec = json.loads(tokenizer_json)
+        suffix = spec["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError("this tokenizer does not mark word ends, so white space matters to it")
+        # Stems are normalised already; without those steps they encode three times as fast.
+        steps = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        spec |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self.stems = Tokenizer.from_str(json.dumps(spec))
+        vocabulary = self.stems.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.max_words = max_words
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes] = {"": b""}
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        found = self.whole.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
 
+    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(stems), 1000):
+            part = stems[k : k + 1000]
+            ids = np.array(self.stems.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype=ID_TYPE)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ID_TYPE.itemsize
+            if len(ends) != len(part):
+                raise ValueError("this tokenizer does not mark the end of every word")
+            data, start = ids.tobytes(), 0
+            for end in ends.tolist():
+                yield data[start:end]
+                start = end
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Put ``words`` into the cache, together with their stems and punctuation."""
+        plain, other = [], set()
+        for word in words:
+            if match := _PLAIN_WORD.fullmatch(word):
+                plain.append((word, match[1].lower(), match[2]))
+            else:
+                other.add(word)
+        stems = list({stem for _, stem, _ in plain if stem not in self.cache})
+        self.cache.update(zip(stems, self._encode_stems(stems)))
+        other = list(other.union(end for _, _, end in plain if end not in self.cache))
+        self.cache.update(zip(other, self._encode_whole(other)))
+        self.cache.update((word, self.cache[stem] + self.cache[end]) for word, stem, end in plain)
+
     def _slice(self, texts: list[str]) -> list[bytes]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        unseen = list(set().union(*words) - self.cache.keys())
-        room = max(0, self.max_words - len(self.cache))
-        self.cache.update(zip(unseen, self._direct(unseen)))
+        known = len(self.cache)
+        self._learn([w for w in set().union(*words) if w not in self.cache])
         out = [b"".join(map(self.cache.__getitem__, w)) for w in words]
-        for word in unseen[room:]:
-            del self.cache[word]
+        for _ in range(len(self.cache) - max(known, self.max_words)):
+            self.cache.popitem()
+        if self._encode_whole(texts[:1]) != out[:1]:
+            raise ValueError("this tokenizer does not encode words independently of white space")
         return out
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as bytes; a null text counts as empty."""
-        out: list[bytes] = []
         part: list[str] = []
         size = 0
         for text in texts:
             part.append(text or "")
             size += len(part[-1])
             if size >= SLICE_CHARS:
-                out += self._slice(part)
+                yield from self._slice(part)
                 part, size = [], 0
-        out += self._slice(part) if part else []
-        if texts and self._direct([texts[0] or ""])[0] != out[0]:
-            raise ValueError("this tokenizer does not encode words independently of white space")
-        return out
+        if part:
+            yield from self._slice(part)
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_path: str) -> Broadcast:

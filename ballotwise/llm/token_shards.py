@@ -109,7 +109,7 @@ def write_token_shards(
     path: str,
     tokenizer_path: str,
     end_id: int = 2,
-    shard_bytes: int = 32 << 20,
+    shard_bytes: int = 16 << 20,
     level: int = 1,
 ) -> None:
     """Encode ``docs`` (doc_id, text) and write shards in ascending doc_id order.
@@ -136,8 +136,8 @@ def write_token_shards(
             return pa.RecordBatch.from_pydict({"shard": pa.array([shard.finish()[:-4]], pa.binary())})
 
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            for doc_id, found in zip(ids, encoder.encode(batch.column("text").to_pylist())):
+            texts = (t.as_py() for t in batch.column("text"))
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 shard.add(doc_id, found + end)
                 if shard.size >= shard_bytes:
                     yield out()
