@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotwise.llm.exact_dedup import DigestIndex, find_exact_copies
+from ballotwise.llm.packing import pack_documents
 from ballotwise.llm.token_shards import read_token_shards, write_token_shards
+from ballotwise.llm.url_rules import ALLOW, BLOCK, PatternRule, SiteRule, judge_urls
 from ballotwise.sources.stages import new_run_dir
 
 
@@ -24,3 +27,37 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-shards")
     write_token_shards(_table(spark, data_dir, "documents"), path, word_tokenizer_path())
     return read_token_shards(spark, path).drop("ids")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the copy of its text that stays; starts a new digest index."""
+    index = DigestIndex(spark, new_run_dir(spark, "digest-index"))
+    return find_exact_copies(_table(spark, data_dir, "documents"), index)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 ids; describes each piece."""
+    docs = _table(spark, data_dir, "documents")
+    return pack_documents(docs, word_tokenizer_path(), keep_ids=False).drop("ids")
+
+
+#: Sites that a crawl keeps or leaves out, by host and path.
+CRAWL_SITES = (
+    SiteRule("org", "/", ALLOW),
+    SiteRule("example.org", "/es/", BLOCK),
+    SiteRule("example.org", "/en/1", BLOCK),
+    SiteRule("com", "/fr/", ALLOW),
+    SiteRule("com", "/de/", BLOCK),
+)
+
+#: Host names and pages that hold no prose worth keeping.
+CRAWL_PATTERNS = tuple(
+    PatternRule(p, BLOCK)
+    for p in (".adult-", ".ads-", ".adserver.", ".casino-", ".spam-", ".tracker.", "/cart/", "/login/", "/wp-admin/")
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a crawl may keep each page, by its url."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, CRAWL_SITES + CRAWL_PATTERNS).drop("url")
