@@ -7,13 +7,13 @@ and what is new is appended; the stored rows are never shuffled again.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotwise.llm.joins import join_groups
+from ballotwise.llm.tables import BucketedTable
 from ballotwise.sources.stages import new_run_dir, write_and_reload
 
 
@@ -22,33 +22,11 @@ def text_digest(text: str = "text") -> Column:
     return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
 
 
-class DigestIndex:
-    """All distinct texts seen so far: digest, keep_id, keep_row and the batch that brought them.
-
-    The files at ``path`` are the index; the session's catalog only gets an
-    entry that tells Spark of the buckets. Open a path with the ``buckets``
-    it was made with.
-    """
+class DigestIndex(BucketedTable):
+    """All distinct texts seen so far: digest, the row that stays, and the batch that brought it."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.buckets = buckets
-        self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-        location = path.replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} "
-            "(digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-
-    def read(self) -> DataFrame:
-        """The index as a DataFrame."""
-        return self.spark.table(self.table)
-
-    def append(self, new: DataFrame) -> None:
-        """Add rows whose digests the index does not have."""
-        columns = self.read().columns
-        new.repartition(self.buckets, "digest").select(columns).write.insertInto(self.table)
+        super().__init__(spark, path, "digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING", "digest", buckets)
 
 
 def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:

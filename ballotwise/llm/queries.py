@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotwise.llm.exact_dedup import DigestIndex, find_exact_copies
 from ballotwise.llm.packing import pack_documents
+from ballotwise.llm.secret_scan import BASE_RULES, ScanLedger, scan_secrets
 from ballotwise.llm.token_shards import read_token_shards, write_token_shards
 from ballotwise.llm.url_rules import ALLOW, BLOCK, PatternRule, SiteRule, judge_urls
 from ballotwise.sources.stages import new_run_dir
@@ -61,3 +63,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a crawl may keep each page, by its url."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, CRAWL_SITES + CRAWL_PATTERNS).drop("url")
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and place the secrets in every document; starts a new scan ledger."""
+    ledger = ScanLedger(spark, new_run_dir(spark, "scan-ledger"))
+    found = scan_secrets(_table(spark, data_dir, "documents"), ledger)
+    base = [rule.kind for rule in BASE_RULES]
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(_span_list(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _span_list(F.col("spans")).alias("spans"),
+    )
