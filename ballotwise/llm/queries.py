@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotwise.llm.chat_format import format_chats, read_chats
 from ballotwise.llm.exact_dedup import DigestIndex, find_exact_copies
 from ballotwise.llm.packing import pack_documents
 from ballotwise.llm.secret_scan import BASE_RULES, ScanLedger, scan_secrets
 from ballotwise.llm.token_shards import read_token_shards, write_token_shards
 from ballotwise.llm.url_rules import ALLOW, BLOCK, PatternRule, SiteRule, judge_urls
-from ballotwise.sources.stages import new_run_dir
+from ballotwise.sources.stages import new_run_dir, write_and_reload
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,9 +76,31 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = ScanLedger(spark, new_run_dir(spark, "scan-ledger"))
     found = scan_secrets(_table(spark, data_dir, "documents"), ledger)
     base = [rule.kind for rule in BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base],
-        F.sha2(_span_list(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(_span_list(of(*base)), 256).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
     )
+
+
+def chat_digests(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Format chat records (conv_id, record), and describe what the written output reads back as."""
+    formatted = write_and_reload(format_chats(records), new_run_dir(spark, "formatted-chats"))
+    turns = read_chats(formatted)
+    # The masked text of a turn is read back too, so the loss columns describe the output, not the input.
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias(
+            "turns_sha256"
+        ),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
