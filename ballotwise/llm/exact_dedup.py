@@ -9,19 +9,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotwise.llm.joins import join_groups
+from ballotwise.llm.rows import row_key
 from ballotwise.llm.tables import BucketedTable
 from ballotwise.sources.stages import new_run_dir, write_and_reload
 
 
-def text_digest(text: str = "text") -> Column:
-    """SHA-256 of a text column, as 32 bytes; a null text counts as empty."""
-    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-
-
 class DigestIndex(BucketedTable):
     """All distinct texts seen so far: digest, the row that stays, and the batch that brought it."""
 
@@ -32,8 +28,8 @@ class DigestIndex(BucketedTable):
 def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Decide for every row of ``docs`` (doc_id, text) whether it stays.
 
-    Returns doc_id, keep_id, group_size, kept and text_sha256, a row for each
-    row of ``docs``. Of equal texts in the batch the row with the largest
+    Returns doc_id, path and digest (see ``row_key``), keep_id, group_size
+    and kept, a row for each row of ``docs``. Of equal texts in the batch the row with the largest
     doc_id stays, and one of them if rows repeat; a null doc_id counts as the
     smallest. A text that the index has from an earlier batch is dropped, and
     keep_id names the document that brought it. ``group_size`` counts the
@@ -43,7 +39,7 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = N
     spark = docs.sparkSession
     digests = write_and_reload(
         docs.select(
-            F.col("doc_id").cast("long"), text_digest().alias("digest"), F.monotonically_increasing_id().alias("row")
+            F.col("doc_id").cast("long"), *row_key(), F.monotonically_increasing_id().alias("row")
         ),
         new_run_dir(spark, "text-digests"),
     )
@@ -60,8 +56,9 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = N
     stays = groups.drop("last").join(index.read().hint("merge"), "digest")
     return join_groups(digests, stays, "digest", "group_size").select(
         "doc_id",
+        "path",
+        "digest",
         "keep_id",
         "group_size",
         ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
     )

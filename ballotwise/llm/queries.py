@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotwise.llm.chat_format import format_chats, read_chats
+from ballotwise.llm.decontaminate import find_leaks, question_and_answer
 from ballotwise.llm.exact_dedup import DigestIndex, find_exact_copies
+from ballotwise.llm.language import held_out, identify_languages, learn_profiles
+from ballotwise.llm.licenses import find_licenses
+from ballotwise.llm.near_dedup import find_near_copies
 from ballotwise.llm.packing import pack_documents
 from ballotwise.llm.secret_scan import BASE_RULES, ScanLedger, scan_secrets
 from ballotwise.llm.token_shards import read_token_shards, write_token_shards
@@ -35,7 +39,8 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays; starts a new digest index."""
     index = DigestIndex(spark, new_run_dir(spark, "digest-index"))
-    return find_exact_copies(_table(spark, data_dir, "documents"), index)
+    found = find_exact_copies(_table(spark, data_dir, "documents"), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +109,28 @@ def chat_digests(spark: SparkSession, records: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
         "layout",
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
+    profiles = learn_profiles(docs.where("NOT held_out AND doc_id IS NOT NULL"))
+    found = identify_languages(docs.select("doc_id", "held_out", "text"), profiles)
+    return found.drop("text")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark."""
+    items = question_and_answer(_table(spark, data_dir, "benchmark"))
+    return find_leaks(_table(spark, data_dir, "documents"), items)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    found = find_near_copies(_table(spark, data_dir, "documents"), shingle=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotwise.llm.exact_dedup import text_digest
 from ballotwise.llm.joins import join_groups
+from ballotwise.llm.rows import row_key
 from ballotwise.llm.tables import BucketedTable
 from ballotwise.sources.stages import new_run_dir, write_and_reload
 
@@ -108,8 +108,7 @@ def scan_secrets(docs: DataFrame, ledger: ScanLedger, rules: Sequence[SecretRule
     a row each. Other columns are ignored.
     """
     versions = F.array(*[F.lit(r.version) for r in rules])
-    # A hash of the id tells copies of a text apart without carrying nulls into a join.
-    keyed = docs.select(F.col("doc_id").cast("long"), text_digest().alias("blob"), F.xxhash64("doc_id").alias("path"), "text")
+    keyed = docs.select(F.col("doc_id").cast("long"), *row_key(), "text").withColumnRenamed("digest", "blob")
     paths = write_and_reload(keyed.drop("text"), new_run_dir(docs.sparkSession, "text-paths"))
     blobs = paths.groupBy("blob").agg(F.min("path").alias("path"), F.count(F.lit(1)).alias("copies"))
 

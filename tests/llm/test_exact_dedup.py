@@ -33,13 +33,17 @@ def plain(rows) -> list[tuple]:
     )
 
 
+def _sha256(row) -> str:
+    return row.text_sha256 if "text_sha256" in row else row.digest.hex()
+
+
 def _columns(found) -> list[str]:
-    return sorted(repr((r.doc_id, r.keep_id, r.group_size, r.text_sha256)) for r in found)
+    return sorted(repr((r.doc_id, r.keep_id, r.group_size, _sha256(r))) for r in found)
 
 
 def _one_stays(found) -> None:
     kept = [r for r in found if r.kept]
-    assert len(kept) == len({r.text_sha256 for r in found}) == len({r.text_sha256 for r in kept})
+    assert len(kept) == len({_sha256(r) for r in found}) == len({_sha256(r) for r in kept})
     assert all(r.doc_id == r.keep_id for r in kept)
 
 
