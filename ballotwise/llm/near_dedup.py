@@ -42,7 +42,7 @@ MARGIN = 4.0
 NEIGHBOURS = 8
 
 #: In a band with more sets, each is also compared with so many well linked ones.
-HUBS = 8
+HUBS = 32
 
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLIERS = _RANDOM.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
