@@ -141,44 +141,60 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that share a band and sort near each other in it.
+def _shared_bands(sets: DataFrame) -> DataFrame:
+    """A row for each set and each band that it shares with others, with the registers that follow the band."""
+    banded = sets.select("node", F.posexplode("bands").alias("at", "band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    following = F.substring("registers", F.lit(1) + 2 * ROWS * ((F.col("at") + 1) % BANDS), F.lit(2 * ROWS))
+    banded = banded.join(shared, "band").join(sets.select("node", "n_shingles", "registers"), "node")
+    return banded.select("node", "band", "size", "n_shingles", "registers", following.alias("following"))
+
+
+def _candidates(banded: DataFrame, order: list, least: float, neighbours: int = 0, hubs: int = 0) -> DataFrame:
+    """Pairs (a, b, estimate) of sets that share a band, with an estimated similarity of ``least`` or more.
 
-    A band's sets are sorted by the registers that follow the band, so the
-    most similar ones are neighbours. The sort splits a band that very many
-    sets share over tasks, and the number of pairs grows with the number of
-    sets, not with its square.
+    The sets of a band are sorted by ``order``; each is compared with the
+    ``neighbours`` before it and with the first ``hubs`` of the band in the
+    same task. Range partitions split a band that very many sets share, and
+    the work grows with the number of sets, not with its square. Sets with
+    the same ``root`` are one group already and not compared.
     """
 
+    def compare(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        node, root, n = (rows.column(c).to_numpy() for c in ("node", "root", "n_shingles"))
+        registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+        apart = root[left] != root[right]
+        left, right = left[apart], right[apart]
+        parts = [(left[k : k + 10_000], right[k : k + 10_000]) for k in range(0, len(left), 10_000)]
+        found = np.concatenate([np.zeros(0), *(estimate_similarity(registers[i], registers[j], n[i], n[j]) for i, j in parts)])
+        likely = found >= least
+        a, b = node[left[likely]], node[right[likely]]
+        pairs = pa.table([np.minimum(a, b), np.maximum(a, b), found[likely]], names=["a", "b", "estimate"])
+        return pairs.group_by(["a", "b"]).aggregate([("estimate", "max")]).select(["a", "b", "estimate_max"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        open_band: list[pa.RecordBatch] = []
         for batch in batches:
-            keys = np.concatenate([keys[-NEIGHBOURS:], batch.column("band").to_numpy()])
-            nodes, old = np.concatenate([nodes[-NEIGHBOURS:], batch.column("node").to_numpy()]), min(len(nodes), NEIGHBOURS)
-            for step in range(1, min(NEIGHBOURS + 1, len(keys))):
-                same = np.flatnonzero(keys[step:] == keys[:-step])
-                same = same[same + step >= old]
-                a, b = nodes[same], nodes[same + step]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    number = F.posexplode("bands").alias("at", "band")
-    following = F.substring("registers", F.lit(1) + 2 * ROWS * ((F.col("at") + 1) % BANDS), F.lit(2 * ROWS))
-    banded = sets.select("node", "registers", number).select("node", "band", following.alias("following"))
-    order = ["band", "following", "node"]
-    return banded.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "node").mapInArrow(run, "a long, b long").distinct()
-
-
-def _crowded(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Each set of a band with more than its neighbours, paired with sets that have the most links in that band."""
-    degrees = links.groupBy("a").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("a", "node")
-    banded = sets.join(degrees, "node").select("node", "degree", F.explode("bands").alias("band"))
-    # The best linked of each of a few parts of the band: no task needs the whole band.
-    part = F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("part")
-    hubs = banded.groupBy("band", part).agg(F.max(F.struct("degree", "node")).alias("hub"), F.count(F.lit(1)).alias("size"))
-    hubs = hubs.groupBy("band").agg(F.sum("size").alias("size"), F.collect_list("hub.node").alias("hubs"))
-    hubs = hubs.where(F.col("size") > NEIGHBOURS + 1).select("band", "hubs")
-    members = sets.select("node", F.explode("bands").alias("band")).join(hubs, "band").select("node", F.explode("hubs").alias("hub"))
-    return members.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([*open_band, batch]).combine_chunks()
+            new = np.arange(len(rows) - batch.num_rows, len(rows))
+            band = rows.column("band").to_numpy()
+            starts = np.flatnonzero(np.diff(band, prepend=~band[0]))
+            start = np.repeat(starts, np.diff(starts, append=len(band)))
+            before = [(new - step, new) for step in range(1, neighbours + 1)]
+            first = [(start[new] + step, new) for step in range(hubs)]
+            left, right = (np.concatenate(x) for x in zip(*before, *first))
+            valid = (left >= start[right]) & (left < right)
+            yield from compare(rows, left[valid], right[valid]).rename_columns(["a", "b", "estimate"]).to_batches()
+            # The next batch may go on with this band: keep what its sets are compared with.
+            own = np.arange(starts[-1], len(band))
+            own = own[(own < starts[-1] + hubs) | (own >= len(band) - neighbours)]
+            open_band = rows.take(pa.array(own)).combine_chunks().to_batches()
+
+    ordered = banded.repartitionByRange("band", *order).sortWithinPartitions("band", *order)
+    pairs = ordered.select("node", "band", "root", "n_shingles", "registers").mapInArrow(run, "a long, b long, estimate double")
+    return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -188,37 +204,32 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
 
 
-def _estimated(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs whose estimated similarity is ``least`` or more."""
+def _best_partners(pairs: DataFrame, degrees: DataFrame, share: float) -> DataFrame:
+    """For each set its surest pair; of those as sure, the one whose partner has most links."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
+    sure = F.least(F.lit(1), F.floor((F.col("estimate") - share) * 30))
+    best = both.join(degrees.withColumnRenamed("a", "b"), "b", "left").groupBy("a")
+    best = best.agg(F.max(F.struct(sure, "degree", "estimate", "b")).alias("best")).select("a", "best.b")
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b")
-            )
-            found = estimate_similarity(left, right, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
-            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], names=["a", "b", "estimate"])
-            yield out.filter(pa.array(found >= least))
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
+def _full_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """The whole shingle sets of some nodes, made anew from the texts."""
+    keys = nodes.distinct().join(sets.select("node", "path", "digest"), "node")
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long, estimate double")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(t.as_py(), shingle).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], names=["node", "shingles"])
 
+    texts = docs.select(*row_key(), F.col("text").cast("binary").alias("text")).join(keys.hint("shuffle_hash"), ["path", "digest"])
+    return texts.select("node", "text").mapInArrow(run, "node long, shingles binary")
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets, made anew from the texts, are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    nodes = nodes.join(sets.select("node", "path", "digest"), "node")
 
-    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(t.as_py(), shingle).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose whole shingle sets are similar enough."""
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for left, right in zip(batch.column("shingles_a"), batch.column("shingles_b")):
@@ -227,13 +238,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int,
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    texts = docs.select(*row_key(), F.col("text").cast("binary").alias("text")).join(nodes.hint("shuffle_hash"), ["path", "digest"])
-    full = texts.select("node", "text").mapInArrow(shingles, "node long, shingles binary")
-    full = write_and_reload(full, new_run_dir(docs.sparkSession, "shingle-sets"))
     for name in ("a", "b"):
         pairs = pairs.join(full.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}")), name)
     # Rows that repeat a document repeat its links.
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long").distinct()
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long").distinct()
 
 
 def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -265,25 +273,31 @@ def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     def write(table: DataFrame, name: str) -> DataFrame:
         return write_and_reload(table, f"{run}/{name}")
 
-    pairs = write(_estimated(_neighbours(sets), sets, least), "pairs")
-    # The most similar partner of each set links most of them; of the other pairs only those between groups matter.
+    banded = write(_shared_bands(sets), "bands")
+    pairs = write(_candidates(banded.withColumn("root", F.col("node")), ["following", "node"], least, neighbours=NEIGHBOURS), "pairs")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
-    best = both.groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", "best.b")
-    tried = write(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "best")
-    links = write(_confirmed(tried, sets, docs, shingle, percent), "best-links")
-    roots = connected_components(links)
-    rest = write(_apart(pairs, roots).select("a", "b").join(tried, ["a", "b"], "left_anti"), "rest")
-    links = links.unionByName(write(_confirmed(rest, sets, docs, shingle, percent), "rest-links"))
-    tried = tried.unionByName(rest)
-
-    bands = write(_crowded(sets, both.where(F.col("estimate") >= share)), "crowded")
+    degrees = write(both.where(F.col("estimate") >= share).groupBy("a").agg(F.count(F.lit(1)).alias("degree")), "degrees")
+    crowded = banded.where(F.col("size") > NEIGHBOURS + 1)
+    full = write(_full_sets(both.select(F.col("a").alias("node")).unionByName(crowded.select("node")), sets, docs, shingle), "full-sets")
+
+    # Sure links to well linked partners join most of a group; of the other pairs only those between groups still matter.
+    links = tried = pairs.select("a", "b").limit(0)
+    for step in ("first", "second", "rest"):
+        left = _apart(pairs, connected_components(links)).select("a", "b", "estimate").join(tried, ["a", "b"], "left_anti")
+        chosen = left if step == "rest" else _best_partners(left, degrees, share)
+        chosen = write(chosen.select("a", "b"), step)
+        links = links.unionByName(write(_confirmed(chosen, full, percent), f"{step}-links"))
+        tried = tried.unionByName(chosen)
+
+    crowded = crowded.join(degrees.withColumnRenamed("a", "node"), "node", "left")
     new = True
     while new:
         step = uuid.uuid4().hex
         roots = write(connected_components(links), f"{step}/roots")
-        hubs = _apart(bands, roots).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-        hubs = write(_estimated(hubs, sets, least).select("a", "b"), f"{step}/hubs")
-        found = write(_confirmed(hubs, sets, docs, shingle, percent), f"{step}/links")
+        members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        hubs = _candidates(members, [F.desc_nulls_last("degree"), "node"], least, hubs=HUBS)
+        hubs = write(hubs.select("a", "b").join(tried, ["a", "b"], "left_anti"), f"{step}/hubs")
+        found = write(_confirmed(hubs, full, percent), f"{step}/links")
         links, tried, new = links.unionByName(found), tried.unionByName(hubs), not found.isEmpty()
 
     groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
