@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +40,7 @@ class WordEncoder:
     stays bounded on any corpus.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
         self.whole = Tokenizer.from_str(tokenizer_json)
         self.whole.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
@@ -111,6 +112,18 @@ class WordEncoder:
             yield from self._slice(part)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Hand texts to Python in batches of few rows while a write runs; texts may be long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def share_tokenizer(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     """Ship a tokenizer file (a few MB) to the executors, which need not see its folder."""
     with open(tokenizer_path, encoding="utf-8") as f:

@@ -281,13 +281,13 @@ def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     full = write(_full_sets(both.select(F.col("a").alias("node")).unionByName(crowded.select("node")), sets, docs, shingle), "full-sets")
 
     # Sure links to well linked partners join most of a group; of the other pairs only those between groups still matter.
-    links = tried = pairs.select("a", "b").limit(0)
+    left, links, tried = pairs, None, None
     for step in ("first", "second", "rest"):
-        left = _apart(pairs, connected_components(links)).select("a", "b", "estimate").join(tried, ["a", "b"], "left_anti")
-        chosen = left if step == "rest" else _best_partners(left, degrees, share)
-        chosen = write(chosen.select("a", "b"), step)
-        links = links.unionByName(write(_confirmed(chosen, full, percent), f"{step}-links"))
-        tried = tried.unionByName(chosen)
+        chosen = write((left if step == "rest" else _best_partners(left, degrees, share)).select("a", "b"), step)
+        found = write(_confirmed(chosen, full, percent), f"{step}-links")
+        links, tried = (found, chosen) if links is None else (links.unionByName(found), tried.unionByName(chosen))
+        if step != "rest":
+            left = write(_apart(left.join(chosen, ["a", "b"], "left_anti"), connected_components(links)).select(pairs.columns), f"{step}-left")
 
     crowded = crowded.join(degrees.withColumnRenamed("a", "node"), "node", "left")
     new = True

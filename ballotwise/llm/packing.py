@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotwise.llm.encoding import ID_TYPE, share_tokenizer, worker_encoder
+from ballotwise.llm.encoding import ID_TYPE, share_tokenizer, small_batches, worker_encoder
 from ballotwise.session import ship_package
 from ballotwise.sources.stages import new_run_dir, write_and_reload
 
@@ -188,7 +188,8 @@ def pack_documents(
         yield from _batches(rows())
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, _SCHEMA)
-    packed = write_and_reload(packed, new_run_dir(spark, "packed-sequences"))
+    with small_batches(spark):
+        packed = write_and_reload(packed, new_run_dir(spark, "packed-sequences"))
     task = F.shiftright("sequence_id", 32)
     left = packed.where("leftover").withColumn("group", F.floor(task / MERGED_TASKS))
     merged = left.repartition("group").sortWithinPartitions("group", F.desc("length"), "sequence_id", "offset")

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotwise.llm.encoding import ID_TYPE, share_tokenizer, worker_encoder
+from ballotwise.llm.encoding import ID_TYPE, share_tokenizer, small_batches, worker_encoder
 from ballotwise.session import ship_package
 
 SEEKABLE_MAGIC = struct.pack("<I", 0x8F92EAB1)
@@ -148,14 +148,10 @@ def write_token_shards(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    (
-        ordered.mapInArrow(shards, "shard binary")
-        .select(F.col("shard").cast("string"))
-        .write.option("maxRecordsPerFile", 1)
-        .option("encoding", "ISO-8859-1")
-        .option("lineSep", SEEKABLE_MAGIC.decode("latin-1"))
-        .text(path)
-    )
+    files = ordered.mapInArrow(shards, "shard binary").select(F.col("shard").cast("string"))
+    writer = files.write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")
+    with small_batches(spark):
+        writer.option("lineSep", SEEKABLE_MAGIC.decode("latin-1")).text(path)
 
 
 def read_token_shards(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
