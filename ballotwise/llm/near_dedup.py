@@ -205,10 +205,13 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _best_partners(pairs: DataFrame, degrees: DataFrame, share: float) -> DataFrame:
-    """For each set its surest pair; of those as sure, the one whose partner has most links."""
+    """For each set its surest pair; of its four most similar partners, the one with most links decides ties."""
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
+    # A set has as many partners as its bands have neighbours, at most.
+    partners = F.sort_array(F.collect_list(F.struct("estimate", "b")), asc=False)
+    best = both.groupBy("a").agg(F.slice(partners, 1, 4).alias("p")).select("a", F.inline("p"))
     sure = F.least(F.lit(1), F.floor((F.col("estimate") - share) * 30))
-    best = both.join(degrees.withColumnRenamed("a", "b"), "b", "left").groupBy("a")
+    best = best.join(degrees.withColumnRenamed("a", "b"), "b", "left").groupBy("a")
     best = best.agg(F.max(F.struct(sure, "degree", "estimate", "b")).alias("best")).select("a", "best.b")
     return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -286,8 +289,9 @@ def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
         chosen = write((left if step == "rest" else _best_partners(left, degrees, share)).select("a", "b"), step)
         found = write(_confirmed(chosen, full, percent), f"{step}-links")
         links, tried = (found, chosen) if links is None else (links.unionByName(found), tried.unionByName(chosen))
-        if step != "rest":
-            left = write(_apart(left.join(chosen, ["a", "b"], "left_anti"), connected_components(links)).select(pairs.columns), f"{step}-left")
+        left = left.join(chosen, ["a", "b"], "left_anti")
+        if step == "first":
+            left = write(_apart(left, connected_components(links)).select(pairs.columns), "left")
 
     crowded = crowded.join(degrees.withColumnRenamed("a", "node"), "node", "left")
     new = True
