@@ -40,7 +40,7 @@ class WordEncoder:
     stays bounded on any corpus.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
         self.whole = Tokenizer.from_str(tokenizer_json)
         self.whole.encode_special_tokens = True
         spec = json.loads(tokenizer_json)

@@ -50,19 +50,6 @@ _PLACES = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; remembers the first million."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 1_000_000:
-            self[word] = value
-        return value
-
-
-_HASHES = WordHashes()
-
-
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles of ``size`` words.
 
@@ -70,7 +57,7 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     words than ``size`` are one shingle; no words, or a null text, are none.
     """
     words = (text or b"").translate(_LOWER).split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     size = min(size, len(hashes))
     if not size:
         return hashes
