@@ -7,25 +7,12 @@ from pyspark.sql import functions as F
 
 from ballotwise.config import RACE
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def race_window(*extra: str) -> Window:
     """Window over one race (plus any scope columns)."""
     return Window.partitionBy(*extra, *RACE)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
-
-    Beyond ``limit`` rows the plan keeps a shuffle join, which adaptive
-    execution may still turn into a broadcast once it has measured the
-    real size at run time.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def deterministic_sum(values: Column) -> Column:
     """Sum of a small array of doubles in sorted order.
 
@@ -70,9 +57,3 @@ def dense_index(df: DataFrame, order: list[Column | str], name: str = "pos") ->
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_mid", "_pid", "_local", "_offset")
     )
-
-
-def stable_hash_unit(seed: int, *cols: str) -> Column:
-    """A repeatable pseudo-random number in [0, 1) from a seed and key columns."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)).alias("_u")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ballotwise.functions.dates import parse_date_text
 from ballotwise.functions.names import ballot_order
-from ballotwise.operators.common import broadcast_if_small
 from ballotwise.operators.elections import impute_election
 
 
@@ -44,7 +43,7 @@ def with_elections(contributions: DataFrame, calendar: DataFrame) -> DataFrame:
             "recipient_name": ballot_order("recipient_candidate_name"),
         }
     )
-    return impute_election(typed, broadcast_if_small(calendar))
+    return impute_election(typed, calendar)
 
 
 def quarantine_reason():

@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotwise.operators.common import broadcast_if_small
 
 
 def calendar_bounds(calendar: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def impute_election(
     """
     with_start = money.withColumn("_cycle_start", cycle_start(cycle_col))
     starts = next_election(with_start.select("_cycle_start"), "_cycle_start", calendar, "_cycle_next")
-    joined = with_start.join(broadcast_if_small(starts), "_cycle_start", "left")
+    joined = with_start.join(starts, "_cycle_start", "left")
     return joined.withColumn(out, F.coalesce(F.col(parsed_col), F.col("_cycle_next"))).withColumn(
         "imputed", F.col(parsed_col).isNull() & F.col(out).isNotNull()
     ).drop("_cycle_start", "_cycle_next")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ballotwise.config import MATCH_THRESHOLD
 from ballotwise.functions.names import ballot_order, name_tokens, token_set_score
 from ballotwise.operators.cleaning import typed_results
-from ballotwise.operators.common import broadcast_if_small
 from ballotwise.sources.stages import checkpoint_dir
 
 # Lowest threshold for which the blocking below is lossless.
@@ -249,12 +248,12 @@ def match_names(
 def resolve_names(money: DataFrame, name_map: DataFrame, name_col: str = "recipient_name") -> DataFrame:
     """Add ``candidate_name``: the recipient's matched ballot name, null if unmatched.
 
-    ``name_map`` has one row per matched recipient, so it is bounded by
-    the distinct recipient count and is broadcast after a size check;
-    the filing rows are never shuffled by recipient.
+    ``name_map`` has one row per matched recipient. Adaptive execution
+    broadcasts it if its measured size allows, and else splits the filings
+    of a recipient that holds very many.
     """
     mapping = name_map.select(F.col("recipient_name").alias(name_col), F.col("ballot_name").alias("candidate_name"))
-    return money.join(broadcast_if_small(mapping), name_col, "left")
+    return money.join(mapping, name_col, "left")
 
 
 def link_contributions(money: DataFrame, cands: DataFrame, how: str = "right") -> DataFrame:
@@ -266,8 +265,7 @@ def link_contributions(money: DataFrame, cands: DataFrame, how: str = "right") -
     two contests on one day receives the money in both.
     """
     keys = ["candidate_name", "election_date"]
-    dim = broadcast_if_small(cands)
-    matched = money.join(dim, keys, "inner")
+    matched = money.join(cands, keys, "inner")
     if how == "inner":
         return matched
     funded = money.select(*keys).filter(F.col("candidate_name").isNotNull()).distinct()

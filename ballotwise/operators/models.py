@@ -171,7 +171,7 @@ def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] =
         F.var_pop(y).alias("_vy"),
         F.max(F.abs(e)).alias("max_error"),
         F.sum(e * e).alias("_sse"),
-        (F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(F.lit(1))).alias("_sst"),
+        (F.count(y) * F.var_pop(y)).alias("_sst"),
     )
     return out.select(
         *by,

@@ -164,7 +164,7 @@ class CampaignJob:
         linked = linkage.link_contributions(resolved, self.cand_keys).select(*columns)
         path = self.stage_path("linked")
         write_stage(linked, path, partition_by="election_date")
-        return self.spark.read.parquet(path).select(*columns)
+        return self.spark.read.schema(linked.schema).parquet(path).select(*columns)
 
     def clean_and_link(self) -> dict[str, DataFrame]:
         """Raw tables to candidate, race and linked contribution tables.

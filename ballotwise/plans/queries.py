@@ -45,6 +45,7 @@ from ballotwise.operators import (
     scenarios,
 )
 from ballotwise.plans.jobs import CampaignJob
+from ballotwise.sources import table_path
 from ballotwise.sources.stages import write_and_reload, write_stage
 from ballotwise.streaming import TransactionStore, refresh, stored_table
 from ballotwise.streaming import stream_recipient_totals as run_totals_stream
@@ -63,7 +64,7 @@ def ingest_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     write_stage(bad, job.stage_path("quarantine"))
     path = job.stage_path("contributions")
     write_stage(good, path, partition_by="election_date")
-    return spark.read.parquet(path).select(*good.columns)
+    return spark.read.schema(good.schema).parquet(path).select(*good.columns)
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def refresh_contributions(spark: SparkSession, data_dir: str, slices: int = 4) -
 def stream_recipient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running money totals per filed recipient name, from a file stream of filings."""
     job = CampaignJob(spark, data_dir, "stream_recipient_totals")
-    return run_totals_stream(spark, data_dir, job.run_dir, "contributions.parquet")
+    return run_totals_stream(spark, table_path(data_dir, "contributions"), job.run_dir)
 
 
 def contribution_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stage tables that jobs hand to each other, and where they live.
 
 Stage tables go to shared storage: the folder named by the session
-setting ``ballotwise.stage.dir``, else a ``ballotwise-stages`` folder
+setting ``spark.ballotwise.stage.dir``, else a ``ballotwise-stages`` folder
 beside the cluster's ``spark.checkpoint.dir``. Only a local-mode session
 with neither setting gets a fresh private folder of its own.
 """
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-STAGE_DIR_KEY = "ballotwise.stage.dir"
+STAGE_DIR_KEY = "spark.ballotwise.stage.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotwise.sources.stages import write_and_reload
 from ballotwise.sources.tables import CONTRIBUTIONS_SCHEMA
 from ballotwise.streaming.store import SOURCE_COLUMNS, TransactionStore
 
@@ -22,29 +24,24 @@ STORED_COLUMNS = (
 
 
 def refresh(store: TransactionStore, source: DataFrame, up_to: _dt.datetime | None = None) -> bool:
-    """Merge source rows that arrived after the stored high-water mark.
+    """Merge source rows that arrived since the stored high-water mark.
 
-    Rows with ``loaded_at`` greater than the last committed mark and (if
-    given) at most ``up_to`` form the batch. The batch id is derived from
-    the window it covers, so re-running a refresh that already committed
-    is a no-op, and a refresh stopped before its commit simply runs again.
-    Returns whether a new version was committed.
+    Rows with ``loaded_at`` at or after the last committed mark and (if
+    given) at most ``up_to`` form the batch, less those that are stored
+    already; a later export may bring more rows that carry the mark itself.
+    Running a refresh again is a no-op, and one stopped before its commit
+    simply runs again. Returns whether anything new was committed.
     """
     last = store.last_commit()
-    mark = None if last is None else last[1]
     batch = source
-    if mark is not None:
-        batch = batch.filter(F.col("loaded_at") > F.lit(mark))
     if up_to is not None:
         batch = batch.filter(F.col("loaded_at") <= F.lit(up_to))
-    batch_id = int(up_to.timestamp() * 1_000_000) if up_to is not None else -1
-    if batch_id == -1:
-        high = batch.agg(F.max("loaded_at")).first()[0]
-        if high is None:
-            return False
-        batch_id = int(high.timestamp() * 1_000_000)
-        batch = batch.filter(F.col("loaded_at") <= F.lit(high))
-    return store.merge(batch, batch_id)
+    if last is not None and last[1] is not None:
+        mark = F.lit(last[1])
+        stored = store.current().select(F.col("transaction_id").alias("id"), F.explode("seen").alias("at")).where(F.col("at") >= mark)
+        same = F.col("transaction_id").eqNullSafe(F.col("id")) & (F.col("loaded_at") == F.col("at"))
+        batch = batch.filter(F.col("loaded_at") >= mark).join(stored, same, "left_anti")
+    return not batch.isEmpty() and store.merge(batch)
 
 
 def stored_table(store: TransactionStore) -> DataFrame:
@@ -66,37 +63,34 @@ def recipient_totals(state: DataFrame) -> DataFrame:
 
 def stream_recipient_totals(
     spark: SparkSession,
-    landing_dir: str,
+    filings: str,
     work_dir: str,
-    file_pattern: str = "contributions*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the running-totals stream over filing files until all are processed.
-
-    Filing files arrive in ``landing_dir``; those whose names match
-    ``file_pattern`` are streamed.
-
-    The file stream's checkpoint tracks which files were read; each
-    micro-batch is merged into the transaction store under its batch id
-    (a replayed batch after a restart is skipped), and the totals table
-    is rewritten from the store. Returns the final totals.
+    """Run the running-totals stream over ``filings`` until all files are processed.
+
+    ``filings`` is a Parquet file or a folder in which files arrive. The
+    stream's checkpoint tracks which were read, and each micro-batch is
+    merged into the transaction store under its batch id, so one that is
+    replayed after a stop does not count twice. Every run then writes the
+    totals anew from what is committed, also when a stopped run merged its
+    rows but wrote no totals. Returns these totals.
     """
     store = TransactionStore(spark, f"{work_dir}/transactions")
-    totals_path = f"{work_dir}/totals"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.merge(batch, batch_id):
-            recipient_totals(store.current()).write.mode("overwrite").parquet(totals_path)
-
-    reader = spark.readStream.schema(CONTRIBUTIONS_SCHEMA).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(CONTRIBUTIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir).select(*SOURCE_COLUMNS)
+    # Spark streams from folders only; a pattern that names the one path takes a file as well.
     query = (
-        stream.writeStream.foreachBatch(handle)
+        reader.parquet(f"{filings[:-1]}[{filings[-1]}]")
+        .select(*SOURCE_COLUMNS)
+        .writeStream.foreachBatch(store.merge)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(totals_path)
+    state = store.current()
+    if state is None:
+        state = spark.createDataFrame([], CONTRIBUTIONS_SCHEMA)
+    return write_and_reload(recipient_totals(state), f"{work_dir}/totals/{uuid.uuid4().hex}")

@@ -1,15 +1,17 @@
-"""A versioned table of the latest version of every filed transaction.
-
-Each merge writes a complete new version folder and only then appends a
-commit record (version, loaded_at high-water mark, batch id). Readers
-use the newest committed version, so a job stopped mid-write leaves the
-previous version intact, and re-running it rewrites the unfinished
-version. Merging is a set operation (latest ``loaded_at`` per id, union
-of the ``loaded_at`` values seen), so replaying a batch changes nothing.
+"""A table of the latest version of every filed transaction, kept as batches.
+
+Each merge writes only its own rows, to a new folder, and then appends a
+commit record that names the folder; so it costs as much as the batch is
+large, and a job stopped before its commit leaves nothing that readers see.
+Readers resolve the latest version over all committed folders. Merging is a
+set operation (latest ``loaded_at`` per id, union of the ``loaded_at`` values
+seen), so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("high_water", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
     ]
 )
 
@@ -35,9 +38,6 @@ class TransactionStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/state/v={version:012d}"
-
     @property
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
@@ -62,36 +62,43 @@ class TransactionStore:
         return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current(self) -> DataFrame | None:
-        """The newest committed state, or None when nothing was merged yet."""
-        last = self.last_commit()
-        return None if last is None else self.spark.read.parquet(self._version_path(last[0]))
+        """The latest version of each transaction, or None when nothing was merged yet."""
+        log = self.commits()
+        # One row per merge.
+        folders = [] if log is None else [r["folder"] for r in log.select("folder").distinct().collect()]
+        if not folders:
+            return None
+        return _latest(self.spark.read.schema(self._schema()).parquet(*[f"{self.root}/{f}" for f in sorted(folders)]))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge filing rows into a new version; False if ``batch_id`` was committed.
+    def _schema(self) -> T.StructType:
+        return T.StructType([*CONTRIBUTIONS_SCHEMA.fields, T.StructField("seen", T.ArrayType(T.TimestampType()))])
 
-        The new state keeps, per transaction id, the row with the greatest
-        ``loaded_at`` (rows equal in id and ``loaded_at`` are identical)
-        and the set of ``loaded_at`` values seen. The shuffle is on the
-        transaction id, which spreads evenly however skewed recipients are.
-        """
-        if self.is_committed(batch_id):
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> bool:
+        """Add filing rows; False if ``batch_id`` was committed before."""
+        if batch_id is not None and self.is_committed(batch_id):
             return False
         last = self.last_commit()
-        version = 1 if last is None else last[0] + 1
-        incoming = batch.select(*SOURCE_COLUMNS).withColumn("seen", F.array("loaded_at"))
-        prior = self.current()
-        rows = incoming if prior is None else prior.unionByName(incoming)
-        others = [c for c in SOURCE_COLUMNS if c not in ("transaction_id", "loaded_at")]
-        latest = rows.groupBy("transaction_id").agg(
-            F.max(F.struct("loaded_at", *others)).alias("r"),
-            # A set, not a list: copies of one version collapse map-side, so a
-            # transaction filed many times never gathers its copies in one task.
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),
-        )
-        state = latest.select("transaction_id", "r.loaded_at", *[F.col(f"r.{c}") for c in others], "seen")
-        path = self._version_path(version)
-        state.write.mode("overwrite").parquet(path)
-        high = self.spark.read.parquet(path).agg(F.max("loaded_at")).first()[0]
-        commit = self.spark.createDataFrame([(version, high, batch_id)], COMMIT_SCHEMA)
+        folder = f"batches/{uuid.uuid4().hex}"
+        own = _latest(batch.select(*SOURCE_COLUMNS).withColumn("seen", F.array("loaded_at")))
+        own.write.parquet(f"{self.root}/{folder}")
+        high = self.spark.read.schema(self._schema()).parquet(f"{self.root}/{folder}").agg(F.max("loaded_at")).first()[0]
+        version, mark = (1, high) if last is None else (last[0] + 1, max((t for t in (last[1], high) if t is not None), default=None))
+        commit = self.spark.createDataFrame([(version, mark, batch_id, folder)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits_path)
         return True
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per transaction id the row with the greatest ``loaded_at``, and the ``loaded_at`` values seen.
+
+    Rows equal in id and ``loaded_at`` are identical. The shuffle is on the
+    transaction id, which spreads evenly however skewed recipients are.
+    """
+    others = [c for c in SOURCE_COLUMNS if c not in ("transaction_id", "loaded_at")]
+    latest = rows.groupBy("transaction_id").agg(
+        F.max(F.struct("loaded_at", *others)).alias("r"),
+        # A set, not a list: copies of one version collapse map-side, so a
+        # transaction filed many times never gathers its copies in one task.
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),
+    )
+    return latest.select("transaction_id", "r.loaded_at", *[F.col(f"r.{c}") for c in others], "seen").select(*SOURCE_COLUMNS, "seen")

@@ -27,7 +27,7 @@ def spark():
         **{
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": f"{work}/checkpoints",
-            "ballotwise.stage.dir": f"{work}/stages",
+            "spark.ballotwise.stage.dir": f"{work}/stages",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

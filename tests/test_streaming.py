@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import import_module
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -50,12 +52,46 @@ def test_replayed_batch_is_ignored(spark, data_root, tmp_path):
 
 def test_stream_totals(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
-    got = stream_recipient_totals(spark, folder, str(tmp_path / "work"), "contributions.parquet")
+    got = stream_recipient_totals(spark, f"{folder}/contributions.parquet", str(tmp_path / "work"))
     c = pd.read_parquet(f"{folder}/contributions.parquet")
     latest = c.sort_values("loaded_at").groupby("transaction_id").tail(1)
     exp = latest.groupby("recipient_candidate_name").agg(n=("transaction_id", "count"), s=("transaction_amount", "sum"))
     rows = {r.recipient_candidate_name: (r.transactions, float(r.total_amount)) for r in got.collect()}
     assert rows == {k: (int(v.n), pytest.approx(float(v.s))) for k, v in exp.iterrows()}
     # Running again over the same checkpoint processes nothing new and keeps the totals.
-    again = stream_recipient_totals(spark, folder, str(tmp_path / "work"), "contributions.parquet")
+    again = stream_recipient_totals(spark, f"{folder}/contributions.parquet", str(tmp_path / "work"))
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_rows_that_share_the_mark_in_a_later_export(spark, data_root, tmp_path):
+    source = read_contributions(spark, table_path(f"{data_root}/sf0.001", "contributions"))
+    high = source.agg(F.max("loaded_at")).first()[0]
+    late = source.limit(1).withColumns({"transaction_id": F.lit(-5).cast("long"), "loaded_at": F.lit(high)})
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    assert refresh(store, source)
+    assert refresh(store, source.unionByName(late))
+    assert not refresh(store, source.unionByName(late))
+    assert stored_table(store).where("transaction_id = -5").count() == 1
+
+
+def test_stream_over_part_files_and_after_a_stop(spark, data_root, tmp_path, monkeypatch):
+    whole = f"{data_root}/sf0.001/contributions.parquet"
+    expected = stream_recipient_totals(spark, whole, str(tmp_path / "whole")).collect()
+    parts = str(tmp_path / "parts.parquet")
+    spark.read.parquet(whole).repartition(3).write.parquet(parts)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the totals")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(import_module("ballotwise.streaming.refresh"), "recipient_totals", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            stream_recipient_totals(spark, parts, str(tmp_path / "work"), max_files_per_trigger=1)
+    found = stream_recipient_totals(spark, parts, str(tmp_path / "work"), max_files_per_trigger=1).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
+def test_nothing_to_stream(spark, data_root, tmp_path):
+    empty = str(tmp_path / "none.parquet")
+    read_contributions(spark, table_path(f"{data_root}/sf0.001", "contributions")).limit(0).write.parquet(empty)
+    assert stream_recipient_totals(spark, empty, str(tmp_path / "work")).count() == 0
