@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def calendar_bounds(calendar: DataFrame) -> DataFrame:
     """Each election with its predecessor and successor (null at the ends)."""
     w = Window.orderBy("e")
@@ -54,10 +53,21 @@ def previous_election(
     return _lookup(distinct, date_col, calendar, "previous", out)
 
 
-def cycle_start(cycle: Column | str) -> Column:
-    """1 January of a cycle year; null for a missing or impossible year."""
-    c = F.col(cycle) if isinstance(cycle, str) else cycle
-    return F.when(c.between(1, 9999), F.make_date(c, F.lit(1), F.lit(1)))
+def cycle_elections(calendar: DataFrame) -> DataFrame:
+    """The earliest election after 1 January of each cycle year, from the calendar alone.
+
+    Returns ``_cycle`` and ``_cycle_next`` for years from 1 to that of the
+    last election, so the table is small whatever the filings hold.
+    """
+
+    def first_year(day: str) -> Column:
+        # The first year whose 1 January is on or after the day.
+        return F.year(F.date_sub(day, 1)) + 1
+
+    bounds = calendar_bounds(calendar).filter(F.col("e").isNotNull())
+    years = bounds.select("e", F.coalesce(first_year("prev"), F.lit(1)).alias("first"), (first_year("e") - 1).alias("last"))
+    years = years.filter(F.col("first") <= F.col("last"))
+    return years.select(F.explode(F.sequence("first", "last")).alias("_cycle"), F.col("e").alias("_cycle_next"))
 
 
 def impute_election(
@@ -72,12 +82,10 @@ def impute_election(
     Adds ``out`` (the parsed election, else the earliest calendar election
     strictly after 1 January of the cycle year) and ``imputed``.
     """
-    with_start = money.withColumn("_cycle_start", cycle_start(cycle_col))
-    starts = next_election(with_start.select("_cycle_start"), "_cycle_start", calendar, "_cycle_next")
-    joined = with_start.join(starts, "_cycle_start", "left")
-    return joined.withColumn(out, F.coalesce(F.col(parsed_col), F.col("_cycle_next"))).withColumn(
+    filled = money.join(F.broadcast(cycle_elections(calendar)), F.col(cycle_col) == F.col("_cycle"), "left")
+    return filled.withColumn(out, F.coalesce(F.col(parsed_col), F.col("_cycle_next"))).withColumn(
         "imputed", F.col(parsed_col).isNull() & F.col(out).isNotNull()
-    ).drop("_cycle_start", "_cycle_next")
+    ).drop("_cycle", "_cycle_next")
 
 
 def latest_election_before(calendar: DataFrame, election: _dt.date) -> _dt.date | None:

@@ -38,13 +38,6 @@ def _scope_cols(scopes: DataFrame | None) -> list[str]:
     return [] if scopes is None else ["as_of"]
 
 
-def single_scope(spark, start: _dt.date, end: _dt.date, as_of: _dt.date | None = None) -> DataFrame:
-    """A one-row scope table for one window."""
-    return spark.createDataFrame(
-        [(as_of or end, start, end)], "as_of date, window_start date, window_end date"
-    )
-
-
 def windowed_candidates(
     cands: DataFrame,
     start: _dt.date = FEATURE_START,

@@ -11,6 +11,8 @@ grid and a Republican donor.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,10 +348,33 @@ def budget_uplift(spark: SparkSession, data_dir: str, budget: int = DEFAULT_BUDG
 
 
 def recommend_candidates(
-    spark: SparkSession, data_dir: str, party: str = "republican", priority: str = "impact"
+    spark: SparkSession,
+    data_dir: str,
+    party: str = "republican",
+    priority: str = "impact",
+    as_of: _dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The flagship query: the ten candidates a donor of ``party`` should back on ``as_of``."""
+    scen, leaders = CampaignJob(spark, data_dir, "recommend_candidates").precompute(as_of=as_of)
+    return recommend.recommend(scen, leaders, party, priority)
+
+
+def recommend_ideology(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Recommendations for a Democratic donor who puts a close party before impact."""
+    return recommend_candidates(spark, data_dir, "democrat", "ideology", as_of)
+
+
+def recommend_with_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    party: str = "republican",
+    priority: str = "impact",
+    as_of: _dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The flagship query: the ten candidates a donor of ``party`` should back."""
-    scen, leaders = CampaignJob(spark, data_dir, "recommend_candidates").precompute()
+    """Recommendations from the forest that :func:`train_vote_share_forest` saved at ``model_path``."""
+    scorer = scenarios.model_scorer(models.load_model(model_path))
+    scen, leaders = CampaignJob(spark, data_dir, "recommend_with_model").precompute(scorer, as_of)
     return recommend.recommend(scen, leaders, party, priority)
 
 
@@ -433,12 +458,15 @@ def _training_table(job: CampaignJob) -> DataFrame:
     ], "incumbent_flag")
 
 
-def train_vote_share_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the served forest on all training rows, save it, reload it and predict."""
+def train_vote_share_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the served forest on all training rows, save it, reload it and predict.
+
+    Without ``model_path`` the model goes to the run's stage folder.
+    """
     job = CampaignJob(spark, data_dir, "train_vote_share_forest")
     train = write_and_reload(_training_table(job), job.stage_path("training"))
     model = models.fit_forest(train)
-    path = job.stage_path("model")
+    path = model_path or job.stage_path("model")
     models.save_model(model, path)
     reloaded = models.load_model(path)
     return models.predict(reloaded, train).select(*CAND, "vote_share", "prediction")
@@ -450,26 +478,33 @@ def race_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return models.race_folds(job.features().select(*CAND), k).select(*CAND, "fold")
 
 
-def _folded(job: CampaignJob, k: int = 5, extra: DataFrame | None = None) -> DataFrame:
+@contextmanager
+def _folded(job: CampaignJob, k: int = 5, extra: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The training table with folds, cached while many models are fitted on it."""
     train = extra if extra is not None else _training_table(job)
     folded = models.race_folds(write_and_reload(train, job.stage_path("training")), k)
-    return write_and_reload(folded, job.stage_path("folds")).cache()
+    folded = write_and_reload(folded, job.stage_path("folds")).cache()
+    try:
+        yield folded
+    finally:
+        folded.unpersist()
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Race-grouped k-fold CV of the served forest: test and train RMSE per fold and overall."""
     job = CampaignJob(spark, data_dir, "cross_validate_forest")
-    scores = models.cross_validate(_folded(job, k), k)
+    with _folded(job, k) as folded:
+        scores = models.cross_validate(folded, k)
     return models.cv_report(spark, scores)
 
 
 def grid_search_forest(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """CV of every depth 1..10 by trees 1..10 setting; flags and saves the best."""
     job = CampaignJob(spark, data_dir, "grid_search_forest")
-    folded = _folded(job, k)
-    rows = models.grid_search(folded, k=k)
-    best = models.best_setting(rows)
-    model = models.fit_forest(folded, max_depth=best[0], num_trees=best[1], features_per_split="all")
+    with _folded(job, k) as folded:
+        rows = models.grid_search(folded, k=k)
+        best = models.best_setting(rows)
+        model = models.fit_forest(folded, max_depth=best[0], num_trees=best[1], features_per_split="all")
     models.save_model(model, job.stage_path("best_model"))
     out = spark.createDataFrame(
         [(d, t, te, tr, te - tr, (d, t) == best) for d, t, te, tr in rows],
@@ -554,31 +589,25 @@ def train_script_forest(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
         .filter(F.col("election_code").isNotNull())
         .select(*CAND, "vote_share", *[c for c in SCRIPT_FEATURES])
     )
-    folded = _folded(job, k, rows)
-    scores = models.cross_validate(folded, k, SCRIPT_FEATURES)
-    model = models.fit_forest(folded, SCRIPT_FEATURES)
+    with _folded(job, k, rows) as folded:
+        scores = models.cross_validate(folded, k, SCRIPT_FEATURES)
+        model = models.fit_forest(folded, SCRIPT_FEATURES)
     models.save_model(model, job.stage_path("model"))
     return models.cv_report(spark, scores, spread=False)
 
 
-def score_candidates_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the scenario-window candidates with the saved served forest."""
+def score_candidates_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score the scenario-window candidates with the forest saved at ``model_path``."""
     job = CampaignJob(spark, data_dir, "score_candidates_model")
-    train = write_and_reload(_training_table(job), job.stage_path("training"))
-    path = job.stage_path("model")
-    models.save_model(models.fit_forest(train), path)
-    scorer = scenarios.model_scorer(models.load_model(path))
+    scorer = scenarios.model_scorer(models.load_model(model_path))
     scored = scenarios.score_candidates(job.scenario_features(), scorer)
     return scored.select(*CAND, "prediction", "pred_vote_pct", "rank", "wins")
 
 
-def precompute_scenarios_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scenario precomputation scored by the saved served forest."""
+def precompute_scenarios_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Scenario precomputation scored by the forest saved at ``model_path``."""
     job = CampaignJob(spark, data_dir, "precompute_scenarios_model")
-    train = write_and_reload(_training_table(job), job.stage_path("training"))
-    path = job.stage_path("model")
-    models.save_model(models.fit_forest(train), path)
-    scorer = scenarios.model_scorer(models.load_model(path))
+    scorer = scenarios.model_scorer(models.load_model(model_path))
     scen, _leaders = job.precompute(scorer)
     return scen.select(*RACE, "favorite", "min_donation", "vote_pct_before", "vote_pct_after")
 

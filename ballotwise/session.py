@@ -38,12 +38,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings above on an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        spark.conf.set(key, value)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make ``ballotwise`` importable by Python workers, once per context.
 
