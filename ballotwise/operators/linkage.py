@@ -256,6 +256,27 @@ def resolve_names(money: DataFrame, name_map: DataFrame, name_col: str = "recipi
     return money.join(mapping, name_col, "left")
 
 
+def match_changes(earlier: DataFrame, later: DataFrame, name_map: DataFrame) -> DataFrame:
+    """Recipients whose ballot name differs between two exports, with the money that moves.
+
+    ``earlier`` has transaction_id, recipient_name and transaction_amount,
+    ``later`` transaction_id and recipient_name, each one row per
+    transaction. Only transactions in both count. A recipient without a
+    match has the ballot name null, which equals null alone.
+    """
+    both = earlier.join(later.withColumnRenamed("recipient_name", "later_name"), "transaction_id")
+    # Summed per pair of spellings first, so names are looked up once for each pair.
+    spellings = both.groupBy("recipient_name", "later_name").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("transaction_amount").alias("amount")
+    )
+    resolved = resolve_names(spellings, name_map).withColumnRenamed("candidate_name", "ballot_before")
+    resolved = resolve_names(resolved, name_map, "later_name").withColumnRenamed("candidate_name", "ballot_after")
+    moved = resolved.filter(~F.col("ballot_before").eqNullSafe(F.col("ballot_after")))
+    return moved.groupBy("recipient_name", "ballot_before", "ballot_after").agg(
+        F.sum("transactions").alias("transactions"), F.sum("amount").cast("decimal(18,2)").alias("amount")
+    )
+
+
 def link_contributions(money: DataFrame, cands: DataFrame, how: str = "right") -> DataFrame:
     """Attach money rows to candidates on (candidate_name, election_date).
 

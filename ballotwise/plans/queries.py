@@ -155,6 +155,19 @@ def match_recipient_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return CampaignJob(spark, data_dir, "match_recipient_names").name_map
 
 
+def name_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipients matched to another ballot name in the later filing export, with the money that moves."""
+    job = CampaignJob(spark, data_dir, "name_map_changes")
+    later = job.tables.later_filings().dropDuplicates(["transaction_id"])
+    filed = job.raw_contributions.select("recipient_candidate_name").unionByName(later.select("recipient_candidate_name"))
+    matched = linkage.match_names(linkage.recipient_names(filed), linkage.ballot_names(job.raw_results))
+    name_map = write_and_reload(matched, job.stage_path("name_map"))
+    version = F.struct(linkage.ballot_order("recipient_candidate_name").alias("recipient_name"), "transaction_amount")
+    latest = job.raw_contributions.groupBy("transaction_id").agg(F.max_by(version, "loaded_at").alias("v"))
+    later = later.select("transaction_id", linkage.ballot_order("recipient_candidate_name").alias("recipient_name"))
+    return linkage.match_changes(latest.select("transaction_id", "v.*"), later, name_map)
+
+
 def resolve_recipient_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing row with its ballot-order recipient and matched ballot name."""
     job = CampaignJob(spark, data_dir, "resolve_recipient_names")

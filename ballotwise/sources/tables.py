@@ -75,6 +75,10 @@ GEO_PAIRS_SCHEMA = T.StructType(
     ]
 )
 
+LATER_FILINGS_SCHEMA = T.StructType(
+    [T.StructField("transaction_id", T.LongType()), T.StructField("recipient_candidate_name", T.StringType())]
+)
+
 # Header names of the filing export, mapped to the column names used here.
 RAW_CONTRIBUTION_HEADERS = {
     "RecipientCandidateNameNormalized": "recipient_candidate_name",
@@ -203,5 +207,8 @@ class CampaignTables:
     def requests(self) -> DataFrame:
         return read_requests(self.spark, table_path(self.data_dir, "donor_requests"))
 
+    def later_filings(self) -> DataFrame:
+        return read_table(self.spark, table_path(self.data_dir, "later_filings"), LATER_FILINGS_SCHEMA)
+
     def geo_pairs(self) -> DataFrame:
         return read_geo_pairs(self.spark, table_path(self.data_dir, "geo_pairs"))

@@ -60,3 +60,20 @@ def test_threshold_below_lossless_range_is_refused(spark):
     df = spark.createDataFrame([("A",)], "recipient_name string")
     with pytest.raises(ValueError):
         linkage.match_names(df, df.withColumnRenamed("recipient_name", "ballot_name"), threshold=70)
+
+
+def test_match_changes_sum_the_money_that_moves(spark):
+    # Made-up names.
+    name_map = spark.createDataFrame([("ANN LEE", "ANN LEE"), ("ANN LEEE", "ANN LEE"), ("BO RAY", "BO RAY")], "recipient_name string, ballot_name string")
+    earlier = [(1, "ANN LEE", 10), (2, "ANN LEE", -4), (3, "ANN LEE", 5), (4, "NOBODY", 7), (5, "NOBODY", 1), (6, "BO RAY", 2), (7, "BO RAY", 9)]
+    later = [(1, "BO RAY"), (2, "BO RAY"), (3, "ANN LEEE"), (4, "NO ONE"), (5, "BO RAY"), (6, None), (8, "ANN LEE")]
+    found = linkage.match_changes(
+        spark.createDataFrame(earlier, "transaction_id long, recipient_name string, transaction_amount int"),
+        spark.createDataFrame(later, "transaction_id long, recipient_name string"),
+        name_map,
+    )
+    assert {(r[0], r[1], r[2], r[3], int(r[4])) for r in found.collect()} == {
+        ("ANN LEE", "ANN LEE", "BO RAY", 2, 6),
+        ("NOBODY", None, "BO RAY", 1, 1),
+        ("BO RAY", "BO RAY", None, 1, 2),
+    }
