@@ -4,17 +4,15 @@ A register holds the exponentially spaced rank of the least hash of a
 document's shingles, so registers of two sets merge by their maximum and
 agree the more often the more similar the sets are. Documents that agree in
 a band of registers become candidates; the joint likelihood of all registers
-estimates their similarity, and full shingle sets confirm each link that
-still decides whether two groups are one.
+estimates their similarity, and full shingle sets confirm each link.
 
-A group of very many near copies has too many links to look at each. There a
-document is compared with its neighbours in every band and with the band's
-best linked documents, in rounds, until a round joins no more groups.
+Bands that many documents share are searched with the full shingle sets at
+once. They are split into blocks, and each two blocks meet in one task, which
+returns only as many links as it takes to join what is similar.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -38,11 +36,11 @@ REGISTERS = BANDS * ROWS
 #: A candidate is confirmed if its estimate is within this many standard errors of the threshold.
 MARGIN = 4.0
 
-#: In a band, a document is compared with so many of those that sort next to it.
-NEIGHBOURS = 8
+#: A band with more sets than this is searched in blocks.
+CROWD = 9
 
-#: In a band with more sets, each is also compared with so many well linked ones.
-HUBS = 32
+#: Sets, and shingles of all sets together, that a block holds on average at most.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLIERS = _RANDOM.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -129,35 +127,15 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _shared_bands(sets: DataFrame) -> DataFrame:
-    """A row for each set and each band that it shares with others, with the registers that follow the band."""
-    banded = sets.select("node", F.posexplode("bands").alias("at", "band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    following = F.substring("registers", F.lit(1) + 2 * ROWS * ((F.col("at") + 1) % BANDS), F.lit(2 * ROWS))
-    banded = banded.join(shared, "band").join(sets.select("node", "n_shingles", "registers"), "node")
-    return banded.select("node", "band", "size", "n_shingles", "registers", following.alias("following"))
-
-
-def _candidates(banded: DataFrame, order: list, least: float, neighbours: int = 0, hubs: int = 0) -> DataFrame:
-    """Pairs (a, b, estimate) of sets that share a band, with an estimated similarity of ``least`` or more.
-
-    The sets of a band are sorted by ``order``; each is compared with the
-    ``neighbours`` before it and with the first ``hubs`` of the band in the
-    same task. Range partitions split a band that very many sets share, and
-    the work grows with the number of sets, not with its square. Sets with
-    the same ``root`` are one group already and not compared.
-    """
+    """A row for each set and each band that it shares with others, with the number of blocks of the band."""
+    banded = sets.select("node", "n_shingles", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("total")).where(F.col("size") > 1)
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES))
+    return banded.join(shared.select("band", "size", blocks.alias("blocks")), "band")
+
 
-    def compare(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-        node, root, n = (rows.column(c).to_numpy() for c in ("node", "root", "n_shingles"))
-        registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
-        apart = root[left] != root[right]
-        left, right = left[apart], right[apart]
-        parts = [(left[k : k + 10_000], right[k : k + 10_000]) for k in range(0, len(left), 10_000)]
-        found = np.concatenate([np.zeros(0), *(estimate_similarity(registers[i], registers[j], n[i], n[j]) for i, j in parts)])
-        likely = found >= least
-        a, b = node[left[likely]], node[right[likely]]
-        pairs = pa.table([np.minimum(a, b), np.maximum(a, b), found[likely]], names=["a", "b", "estimate"])
-        return pairs.group_by(["a", "b"]).aggregate([("estimate", "max")]).select(["a", "b", "estimate_max"])
+def _candidates(banded: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of sets that share a band of at most ``CROWD`` sets, with an estimated similarity of ``least`` or more."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_band: list[pa.RecordBatch] = []
@@ -166,41 +144,66 @@ def _candidates(banded: DataFrame, order: list, least: float, neighbours: int =
                 continue
             rows = pa.Table.from_batches([*open_band, batch]).combine_chunks()
             new = np.arange(len(rows) - batch.num_rows, len(rows))
-            band = rows.column("band").to_numpy()
-            starts = np.flatnonzero(np.diff(band, prepend=~band[0]))
-            start = np.repeat(starts, np.diff(starts, append=len(band)))
-            before = [(new - step, new) for step in range(1, neighbours + 1)]
-            first = [(start[new] + step, new) for step in range(hubs)]
-            left, right = (np.concatenate(x) for x in zip(*before, *first))
-            valid = (left >= start[right]) & (left < right)
-            yield from compare(rows, left[valid], right[valid]).rename_columns(["a", "b", "estimate"]).to_batches()
-            # The next batch may go on with this band: keep what its sets are compared with.
-            own = np.arange(starts[-1], len(band))
-            own = own[(own < starts[-1] + hubs) | (own >= len(band) - neighbours)]
-            open_band = rows.take(pa.array(own)).combine_chunks().to_batches()
-
-    ordered = banded.repartitionByRange("band", *order).sortWithinPartitions("band", *order)
-    pairs = ordered.select("node", "band", "root", "n_shingles", "registers").mapInArrow(run, "a long, b long, estimate double")
-    return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
-
-
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sets are not in one group yet."""
-    for name in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left")
-    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-
-
-def _best_partners(pairs: DataFrame, degrees: DataFrame, share: float) -> DataFrame:
-    """For each set its surest pair; of its four most similar partners, the one with most links decides ties."""
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
-    # A set has as many partners as its bands have neighbours, at most.
-    partners = F.sort_array(F.collect_list(F.struct("estimate", "b")), asc=False)
-    best = both.groupBy("a").agg(F.slice(partners, 1, 4).alias("p")).select("a", F.inline("p"))
-    sure = F.least(F.lit(1), F.floor((F.col("estimate") - share) * 30))
-    best = best.join(degrees.withColumnRenamed("a", "b"), "b", "left").groupBy("a")
-    best = best.agg(F.max(F.struct(sure, "degree", "estimate", "b")).alias("best")).select("a", "best.b")
-    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            node, band, n = (rows.column(c).to_numpy() for c in ("node", "band", "n_shingles"))
+            registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+            for step in range(1, CROWD):
+                right = new[new >= step]
+                right = right[band[right] == band[right - step]]
+                left = right - step
+                likely = estimate_similarity(registers[left], registers[right], n[left], n[right]) >= least
+                a, b = node[left[likely]], node[right[likely]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            # The next batch may go on with the last band.
+            open_band = rows.slice(max(0, len(rows) - CROWD + 1)).to_batches()
+
+    ordered = banded.repartition("band").sortWithinPartitions("band")
+    return ordered.select("node", "band", "n_shingles", "registers").mapInArrow(run, "a long, b long").distinct()
+
+
+def joining_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets, as few pairs as join all that similar pairs join.
+
+    Each set is compared with all that no link has reached yet, so no pair
+    between two groups is left out. ``sets`` are not empty and hold nothing twice.
+    """
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    values, items = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.split(items, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(values), dtype=np.int32)
+    left, reached, links = np.arange(len(sets)), [], []
+    while len(left):
+        if not reached:
+            reached.append(int(left[0]))
+            items, left = items[sizes[left[0]] :], left[1:]
+            continue
+        k = reached.pop()
+        held[own[k]] = 1
+        shared = np.add.reduceat(held[items], np.cumsum(sizes[left]) - sizes[left])
+        held[own[k]] = 0
+        similar = 100 * shared.astype(np.int64) >= percent * (sizes[k] + sizes[left] - shared)
+        if similar.any():
+            found = left[similar].tolist()
+            links += [(k, other) for other in found]
+            reached += found
+            items, left = items[np.repeat(~similar, sizes[left])], left[~similar]
+    return links
+
+
+def _crowded_links(crowded: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets of each crowded band."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node = rows.column("node").to_numpy()
+        links = joining_links([np.frombuffer(s.as_py(), dtype=np.uint64) for s in rows.column("shingles")], percent)
+        a, b = node[np.array(links, dtype=np.int64).reshape(-1, 2)].T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    # A set goes to each pair of blocks that has its own; a band of one block is compared with itself.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
+    pairs = F.transform(others, lambda x: F.struct(F.least(x, "block").alias("i"), F.greatest(x, "block").alias("j")))
+    met = crowded.join(full, "node").withColumn("block", block).select("node", "shingles", "band", F.inline(pairs))
+    return met.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _full_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
@@ -230,8 +233,7 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
     for name in ("a", "b"):
         pairs = pairs.join(full.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}")), name)
-    # Rows that repeat a document repeat its links.
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long").distinct()
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long")
 
 
 def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -264,32 +266,14 @@ def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
         return write_and_reload(table, f"{run}/{name}")
 
     banded = write(_shared_bands(sets), "bands")
-    pairs = write(_candidates(banded.withColumn("root", F.col("node")), ["following", "node"], least, neighbours=NEIGHBOURS), "pairs")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
-    degrees = write(both.where(F.col("estimate") >= share).groupBy("a").agg(F.count(F.lit(1)).alias("degree")), "degrees")
-    crowded = banded.where(F.col("size") > NEIGHBOURS + 1)
-    full = write(_full_sets(both.select(F.col("a").alias("node")).unionByName(crowded.select("node")), sets, docs, shingle), "full-sets")
-
-    # Sure links to well linked partners join most of a group; of the other pairs only those between groups still matter.
-    left, links, tried = pairs, None, None
-    for step in ("first", "second", "rest"):
-        chosen = write((left if step == "rest" else _best_partners(left, degrees, share)).select("a", "b"), step)
-        found = write(_confirmed(chosen, full, percent), f"{step}-links")
-        links, tried = (found, chosen) if links is None else (links.unionByName(found), tried.unionByName(chosen))
-        left = left.join(chosen, ["a", "b"], "left_anti")
-        if step == "first":
-            left = write(_apart(left, connected_components(links)).select(pairs.columns), "left")
-
-    crowded = crowded.join(degrees.withColumnRenamed("a", "node"), "node", "left")
-    new = True
-    while new:
-        step = uuid.uuid4().hex
-        roots = write(connected_components(links), f"{step}/roots")
-        members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        hubs = _candidates(members, [F.desc_nulls_last("degree"), "node"], least, hubs=HUBS)
-        hubs = write(hubs.select("a", "b").join(tried, ["a", "b"], "left_anti"), f"{step}/hubs")
-        found = write(_confirmed(hubs, full, percent), f"{step}/links")
-        links, tried, new = links.unionByName(found), tried.unionByName(hubs), not found.isEmpty()
+    crowded = banded.where(F.col("size") > CROWD)
+    few = banded.where(F.col("size") <= CROWD).drop("n_shingles").join(sets.select("node", "n_shingles", "registers"), "node")
+    pairs = write(_candidates(few, least), "pairs")
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).unionByName(crowded.select("node"))
+    # Rows that repeat a document repeat its set.
+    full = write(_full_sets(nodes, sets, docs, shingle).dropDuplicates(["node"]), "full-sets")
+    links = _confirmed(pairs, full, percent).unionByName(_crowded_links(crowded, full, percent))
+    roots = connected_components(links)
 
     groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = groups.groupBy("root").agg(F.min("smallest").alias("first"))

@@ -79,3 +79,23 @@ def test_whole_table(spark, data_root):
     for scale in ("sf0.001", "odd"):
         rows = spark.read.parquet(f"{data_root}/{scale}/documents.parquet").select("doc_id", "text").collect()
         assert _found(near_copies(spark, f"{data_root}/{scale}")) == sorted(map(repr, plain(rows, 3, 85)))
+
+
+def test_copies_that_are_only_like_their_original(spark):
+    """The bands of the original have more sets than a partition."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(base))]
+    for k in range(1, 1500):
+        edited = set(rng.sample(range(200), 19))
+        rows.append((k, " ".join(f"c{k}x{i}" if i in edited else w for i, w in enumerate(base))))
+    held = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "200"}
+    before = {key: spark.conf.get(key) for key in held}
+    for key, value in held.items():
+        spark.conf.set(key, value)
+    try:
+        found = find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1, percent=80).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.component_id for r in found} == {0}
