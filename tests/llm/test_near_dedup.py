@@ -99,3 +99,11 @@ def test_copies_that_are_only_like_their_original(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert {r.component_id for r in found} == {0}
+
+
+def test_pairs_among_pages_of_one_template(spark):
+    """Any two pages are 0.786 alike, and each has one partner that is 0.818 alike."""
+    template = " ".join(f"t{k}" for k in range(88))
+    rows = [(k, f"{template} p{k // 2}a p{k // 2}b " + " ".join(f"o{k}x{i}" for i in range(10))) for k in range(3000)]
+    found = find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1, percent=80).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(k, k - k % 2) for k in range(3000)}
