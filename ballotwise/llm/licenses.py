@@ -12,6 +12,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from math import ceil
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
 class Template(NamedTuple):
-    """A notice that tells of a license."""
+    """A notice that tells of a license, or the license itself."""
 
     license: str
     text: str
@@ -33,11 +35,31 @@ class Template(NamedTuple):
 #: Notices that authors put into their works, as the licenses' publishers word them.
 NOTICES = (
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template(
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+    ),
     Template("MIT", "Released under the MIT License"),
     Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Template("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     Template("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     Template("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    Template("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    Template("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    *(
+        Template(
+            license_,
+            f"under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License",
+        )
+        for license_, name, version in (
+            ("GPL-2.0", "General Public License", "2"),
+            ("GPL-3.0", "General Public License", "3"),
+            ("LGPL-2.0", "Library General Public License", "2"),
+            ("LGPL-2.1", "Lesser General Public License", "2.1"),
+            ("LGPL-3.0", "Lesser General Public License", "3"),
+            ("AGPL-3.0", "Affero General Public License", "3"),
+        )
+    ),
     Template("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -49,6 +71,12 @@ NOTICES = (
 )
 
 
+def known_templates() -> tuple[Template, ...]:
+    """All notices, and the whole text of each license in ``license_texts``."""
+    texts = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return (*NOTICES, *(Template(p.stem, p.read_text(encoding="utf-8")) for p in texts))
+
+
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of ``pairs``, ascending in the first place, that also ascends in the second."""
     ends: list[int] = []
@@ -95,50 +123,73 @@ class LicenseMatcher:
 
     def __init__(self, templates: Iterable[Template], least_coverage: float):
         self.least = least_coverage
-        self.templates = [(t.license, _WORD.findall(t.text.lower())) for t in templates]
-        self.vocabulary = {w for _, words in self.templates for w in words}
+        self.templates = []
+        for license_, text in templates:
+            words = _WORD.findall(text.lower())
+            self.templates.append((license_, words, Counter(words), set(zip(words, words[1:]))))
+
+    def _end(self, words: list[str], at: int, size: int, pairs: set[tuple[str, str]]) -> int:
+        """Where a notice that starts at ``at`` or soon after ends at the latest: its pairs of words carry it on."""
+        k, last = at, at + size
+        while k < min(last + 2 * size, len(words) - 1):
+            if (words[k], words[k + 1]) in pairs:
+                last = max(last, k + 1)
+            k += 1
+        return last + size
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """License, coverage, start and end (code points) of the best notice at each place."""
         places = [(m[0], m.start(), m.end()) for m in _WORD.finditer((text or "").lower())]
         words = [p[0] for p in places]
-        known = [k for k, w in enumerate(words) if w in self.vocabulary]
+        distinct = set(words)
         found = []
-        for license_, template in self.templates:
-            size, wanted = len(template), set(template)
-            # A window twice as long as the template, starting at one of its words, holds a whole notice.
+        for license_, template, counts, pairs in self.templates:
+            size = len(template)
+            least = self.least * size
+            # A template's word that the text lacks is at least one word not covered.
+            if len(words) < least or size - len(counts.keys() - distinct) < least:
+                continue
             skip_to = 0
-            for at in known:
-                if at < skip_to or words[at] not in wanted:
-                    continue
-                window = words[at : at + 2 * size]
-                if len(wanted.intersection(window)) < self.least * len(wanted):
+            for at, word in enumerate(words):
+                if at < skip_to or word not in counts:
                     continue
-                pairs = align(window, template)
-                if len(pairs) >= self.least * size:
-                    start, end = at + pairs[0][0], at + pairs[-1][0]
-                    found.append((len(pairs) / size, len(pairs), license_, start, end))
+                end = self._end(words, at, size, pairs)
+                most = sum(min(n, counts[w]) for w, n in Counter(words[at:end]).items() if w in counts)
+                if most >= least:
+                    # Where notices follow each other, the shorter window holds fewer of them.
+                    for window in (words[at : at + 2 * size], words[at:end]):
+                        matched = align(window, template)
+                        if len(matched) >= least:
+                            break
+                    most = len(matched)
+                if most >= least:
+                    start, end = at + matched[0][0], at + matched[-1][0]
+                    found.append((most, most / size, license_, start, end))
                     skip_to = end + 1
+                else:
+                    # A later start can add one word for each place at most.
+                    skip_to = at + ceil(least - most)
         best: list[tuple[str, float, int, int]] = []
         taken: list[tuple[int, int]] = []
-        for coverage, _, license_, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+        for _, coverage, license_, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[4] - f[3], f[3], f[2])):
             if all(end < a or start > b for a, b in taken):
                 taken.append((start, end))
                 best.append((license_, coverage, places[start][1], places[end][2]))
         return sorted(best, key=lambda f: f[2])
 
 
-def find_licenses(docs: DataFrame, templates: Iterable[Template] = NOTICES, least_coverage: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Iterable[Template] | None = None, least_coverage: float = 0.8) -> DataFrame:
     """License notices in ``docs`` (doc_id, text).
 
     Returns doc_id, license, coverage, start and end (code points of the
-    lower-cased text, end exclusive), a row per notice. Where notices
-    overlap, the one with the greatest coverage counts, then the longest.
+    lower-cased text, end exclusive), a row per notice or license text. Where
+    they overlap, the one with most words found counts, then the one with the
+    greatest coverage. Without ``templates``, ``known_templates`` are used.
     Null and empty texts have none; repeated rows repeat theirs. Other
     columns are ignored.
     """
     ship_package(docs.sparkSession)
-    matcher = LicenseMatcher(tuple(templates), least_coverage)
+    matcher = LicenseMatcher(known_templates() if templates is None else templates, least_coverage)
     schema = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
