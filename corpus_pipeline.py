@@ -17,8 +17,10 @@ from ballotwise.llm.queries import word_tokenizer_path
 from ballotwise.llm.rows import keep_documents
 from ballotwise.sources.stages import new_run_dir, write_and_reload
 
-#: A text that is less like every known language than this is no prose.
-LEAST_LANGUAGE_SCORE = 0.1
+#: A text that is less like every known language than this is no prose. Labelled documents
+#: score 0.33 or more, their first two words alone 0.25; ten or more words of random letters
+#: stay below 0.25, and so does a language without a profile.
+LEAST_LANGUAGE_SCORE = 0.25
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, known_language, run
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _kept_path string, score string"
 
@@ -53,3 +53,14 @@ def test_stages_take_an_empty_table(spark, tables):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in STAGES:
         assert stage(spark, docs, tables).count() == 0
+
+
+def test_only_known_languages_stay(spark, data_root):
+    """Random letters and Polish, both made up for the test, go; every labelled document stays."""
+    rng = random.Random(4)
+    letters = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60)) for _ in range(20)]
+    polish = "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby zobaczyć zachód słońca i porozmawiać o wszystkim, co się wydarzyło."
+    clean = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang").where("text RLIKE '[a-zA-Z]'")
+    other = spark.createDataFrame([(-k, t, None) for k, t in enumerate([*letters, polish], 1)], "doc_id long, text string, lang string")
+    kept = known_language(spark, clean.unionByName(other), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in clean.collect())
