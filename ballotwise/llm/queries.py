@@ -14,6 +14,7 @@ from ballotwise.llm.language import held_out, identify_languages, learn_profiles
 from ballotwise.llm.licenses import find_licenses
 from ballotwise.llm.near_dedup import find_near_copies
 from ballotwise.llm.packing import pack_documents
+from ballotwise.llm.runs import find_runs
 from ballotwise.llm.secret_scan import BASE_RULES, ScanLedger, scan_secrets
 from ballotwise.llm.token_shards import read_token_shards, write_token_shards
 from ballotwise.llm.url_rules import ALLOW, BLOCK, PatternRule, SiteRule, judge_urls
@@ -134,3 +135,21 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     found = find_near_copies(_table(spark, data_dir, "documents"), shingle=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Describe the periodic runs of every document, the longest one, and the text with all runs collapsed."""
+    found = find_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("length")))
+    longest = F.array_min(order)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        F.col("longest.length").alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
