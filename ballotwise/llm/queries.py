@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotwise.llm.chat_format import format_chats, read_chats
+from ballotwise.llm.collocations import find_collocations
 from ballotwise.llm.decontaminate import find_leaks, question_and_answer
 from ballotwise.llm.exact_dedup import DigestIndex, find_exact_copies
 from ballotwise.llm.language import held_out, identify_languages, learn_profiles
@@ -153,3 +154,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return find_collocations(_table(spark, data_dir, "documents"))
