@@ -15,6 +15,7 @@ from ballotwise.llm.language import held_out, identify_languages, learn_profiles
 from ballotwise.llm.licenses import find_licenses
 from ballotwise.llm.near_dedup import find_near_copies
 from ballotwise.llm.packing import pack_documents
+from ballotwise.llm.repeated_spans import remove_repeated_spans
 from ballotwise.llm.runs import find_runs
 from ballotwise.llm.secret_scan import BASE_RULES, ScanLedger, scan_secrets
 from ballotwise.llm.token_shards import read_token_shards, write_token_shards
@@ -159,3 +160,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in each language."""
     return find_collocations(_table(spark, data_dir, "documents"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    kept = remove_repeated_spans(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
