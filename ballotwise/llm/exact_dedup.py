@@ -19,10 +19,15 @@ from ballotwise.sources.stages import new_run_dir, write_and_reload
 
 
 class DigestIndex(BucketedTable):
-    """All distinct texts seen so far: digest, the row that stays, and the batch that brought it."""
+    """All distinct texts seen so far: digest, the document that stays, and the batch that brought it."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        super().__init__(spark, path, "digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING", "digest", buckets)
+        super().__init__(spark, path, "digest BINARY, keep_id BIGINT, batch STRING", "digest", buckets)
+
+    def seen(self) -> DataFrame:
+        """One row for each digest, also where two batches that ran at once both added it."""
+        first = F.min(F.struct("batch", "keep_id")).alias("first")
+        return self.read().groupBy("digest").agg(first).select("digest", "first.*")
 
 
 def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
@@ -34,7 +39,8 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = N
     smallest. A text that the index has from an earlier batch is dropped, and
     keep_id names the document that brought it. ``group_size`` counts the
     batch. Other columns are ignored. A job that stopped half-way can run
-    again under the same ``batch`` name: its own digests don't count as seen.
+    again under the same ``batch`` name, with its rows in any order: its own
+    digests don't count as seen.
     """
     spark = docs.sparkSession
     digests = write_and_reload(
@@ -48,17 +54,15 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = N
         F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")
     )
     unseen = groups.join(index.read().select("digest").hint("merge"), "digest", "left_anti")
-    index.append(
-        unseen.select(
-            "digest", F.col("last.doc_id").alias("keep_id"), F.col("last.row").alias("keep_row"), F.lit(batch).alias("batch")
-        )
-    )
-    stays = groups.drop("last").join(index.read().hint("merge"), "digest")
-    return join_groups(digests, stays, "digest", "group_size").select(
-        "doc_id",
-        "path",
+    index.append(unseen.select("digest", F.col("last.doc_id").alias("keep_id"), F.lit(batch).alias("batch")))
+    # Row numbers hold for this run only, so the row that stays comes from its own groups.
+    own = F.col("batch") == batch
+    stays = groups.join(index.seen().hint("merge"), "digest").select(
         "digest",
-        "keep_id",
         "group_size",
-        ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
+        F.when(own, F.col("last.doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(own, F.col("last.row")).alias("keep_row"),
+    )
+    return join_groups(digests, stays, "digest", "group_size").select(
+        "doc_id", "path", "digest", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("keep_row")).alias("kept")
     )

@@ -22,7 +22,5 @@ def row_key() -> tuple[Column, Column]:
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``docs`` with a key (path, digest) in ``keys``, one for each key, in their own columns."""
-    path, digest = row_key()
-    keyed = docs.withColumns({"_kept_path": path, "_kept_digest": digest}).dropDuplicates(["_kept_path", "_kept_digest"])
-    keys = keys.select(F.col("path").alias("_kept_path"), F.col("digest").alias("_kept_digest"))
-    return keyed.join(keys, ["_kept_path", "_kept_digest"], "left_semi").select(docs.columns)
+    keyed = docs.select(*row_key(), F.struct("*").alias("document")).dropDuplicates(["path", "digest"])
+    return keyed.join(keys.select("path", "digest"), ["path", "digest"], "left_semi").select("document.*")

@@ -12,7 +12,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspa
 
 from corpus_pipeline import STAGES, known_language, run
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _kept_path string, score string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, path string, digest string, score string"
 
 
 @pytest.fixture
@@ -23,8 +23,8 @@ def tables(spark, tmp_path):
     clean = [" ".join(rng.choices(words, k=80)) for _ in range(10)]
     leak = " ".join(rng.choices(words, k=30)) + ". The answer is a made up one."
     texts = [*clean, clean[0], clean[1] + " more", None, "", "1234 ---", f"{clean[2][:40]} {leak} and so on"]
-    rows = [(k, t, "en", "s", len(t or ""), "x", "y") for k, t in enumerate(texts)]
-    rows += [rows[3], (None, clean[4], None, None, None, None, None)]
+    rows = [(k, t, "en", "s", len(t or ""), "x", "y", f"z{k}") for k, t in enumerate(texts)]
+    rows += [rows[3], (None, clean[4], None, None, None, None, None, None)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, leak), (2, None), (None, "")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
@@ -32,9 +32,10 @@ def tables(spark, tmp_path):
 
 def test_each_stage(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    left = []
+    given, left = {tuple(r) for r in docs.collect()}, []
     for name, stage in STAGES[:-1]:
         docs = spark.createDataFrame(stage(spark, docs, tables).collect(), docs.schema)
+        assert {tuple(r) for r in docs.collect()} <= given
         left.append((name, sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is None, i))))
     assert left == [
         ("language", [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10, 11, 15, None]),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from ballotwise.llm.exact_dedup import DigestIndex, find_exact_copies
 from ballotwise.llm.queries import exact_copies
 
@@ -61,6 +63,26 @@ def test_odd_rows_and_a_second_batch(spark, tmp_path):
     assert index.read().count() == 7
 
 
+def test_a_repeated_batch_keeps_its_documents(spark, tmp_path):
+    """A batch stops after it has stored its digests, and runs again with its rows elsewhere."""
+    rows = [(k, f"text {k % 50}") for k in range(100)] + [(99, "text 49")] * 3
+    index = DigestIndex(spark, f"file://{tmp_path}/index", buckets=4)
+    for order, partitions in ((rows, 7), (rows[::-1], 3), (rows[40:] + rows[:40], 1)):
+        docs = spark.createDataFrame(order, "doc_id long, text string").repartition(partitions)
+        found = find_exact_copies(docs, index, "nightly").collect()
+        assert sorted(r.doc_id for r in found if r.kept) == list(range(50, 100))
+    assert index.read().count() == 50
+
+
+def test_a_digest_stored_twice_counts_once(spark, tmp_path):
+    index = DigestIndex(spark, f"file://{tmp_path}/index", buckets=2)
+    docs = spark.createDataFrame([(1, "same"), (2, "same")], "doc_id long, text string")
+    find_exact_copies(docs, index, "a")
+    index.append(index.read().withColumn("batch", F.lit("b")))
+    assert sorted((r.doc_id, r.kept) for r in find_exact_copies(docs, index, "b").collect()) == [(1, False), (2, False)]
+    assert sorted((r.doc_id, r.kept) for r in find_exact_copies(docs, index, "a").collect()) == [(1, False), (2, True)]
+
+
 def test_empty_table(spark, tmp_path):
     index = DigestIndex(spark, f"file://{tmp_path}/index", buckets=2)
     assert find_exact_copies(spark.createDataFrame([], SCHEMA), index).count() == 0
