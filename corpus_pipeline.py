@@ -25,8 +25,10 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that read like one of the table's languages."""
-    found = identify_languages(docs, learn_profiles(docs), least_score=LEAST_LANGUAGE_SCORE)
-    return found.select(docs.columns)
+    # The documents may have columns with the names that the language step adds.
+    names = [c if c == "text" else f"c{k}" for k, c in enumerate(docs.columns)]
+    found = identify_languages(docs.toDF(*names), learn_profiles(docs), least_score=LEAST_LANGUAGE_SCORE)
+    return found.select(names).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
