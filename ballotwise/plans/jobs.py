@@ -10,12 +10,14 @@ lost executor re-reads it instead of recomputing it.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotwise.config import (
+    CAND,
     DEFAULT_AS_OF,
     FEATURE_END,
     FEATURE_START,
@@ -28,13 +30,16 @@ from ballotwise.sources.stages import new_run_dir, write_and_reload, write_stage
 from ballotwise.sources.tables import CampaignTables
 
 
+LINKED_COLUMNS = (*CAND, "transaction_id", "transaction_date", "transaction_amount", "donor_entity_type")
+
+
 class CampaignJob:
-    """Shared plans for one run over the tables in ``data_dir``."""
+    """Shared plans for one run over the tables in ``data_dir``, or over ``tables`` from elsewhere."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str = "campaign"):
+    def __init__(self, spark: SparkSession, data_dir: str, job: str = "campaign", tables: CampaignTables | None = None):
         ship_package(spark)
         self.spark = spark
-        self.tables = CampaignTables(spark, data_dir)
+        self.tables = tables or CampaignTables(spark, data_dir)
         self.job = job
 
     @cached_property
@@ -99,6 +104,8 @@ class CampaignJob:
             "transaction_date",
             "transaction_amount",
             "donor_entity_type",
+            "donor_name",
+            "donor_zip",
         )
 
     @cached_property
@@ -144,22 +151,13 @@ class CampaignJob:
 
     # Jobs -----------------------------------------------------------------
 
-    def linked(self) -> DataFrame:
+    def linked(self, columns: Sequence[str] = LINKED_COLUMNS) -> DataFrame:
         """Money attached to ballot candidates, written partitioned by election date.
 
         Unfunded candidates get one zero row; the table is read back so
         later steps start from the written files.
         """
         resolved = linkage.resolve_names(self.money, self.name_map)
-        columns = [
-            "contest_name",
-            "election_date",
-            "candidate_name",
-            "transaction_id",
-            "transaction_date",
-            "transaction_amount",
-            "donor_entity_type",
-        ]
         linked = linkage.link_contributions(resolved, self.cand_keys).select(*columns)
         path = self.stage_path("linked")
         write_stage(linked, path, partition_by="election_date")

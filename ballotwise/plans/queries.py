@@ -11,7 +11,7 @@ grid and a Republican donor.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,7 @@ from ballotwise.functions.parties import election_code, flag_to_int, party_lean
 from ballotwise.operators import (
     cleaning,
     contributions,
+    distance,
     elections,
     features,
     linkage,
@@ -47,7 +48,7 @@ from ballotwise.operators import (
     scenarios,
 )
 from ballotwise.plans.jobs import CampaignJob
-from ballotwise.sources import table_path
+from ballotwise.sources import CsvExports, table_path
 from ballotwise.sources.stages import write_and_reload, write_stage
 from ballotwise.streaming import TransactionStore, refresh, stored_table
 from ballotwise.streaming import stream_recipient_totals as run_totals_stream
@@ -191,6 +192,24 @@ def clean_and_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return CampaignJob(spark, data_dir, "clean_and_link").clean_and_link()["linked"]
 
 
+def link_csv_exports(spark: SparkSession, data_dir: str, filings: Sequence[str], results: Sequence[str]) -> DataFrame:
+    """Money attached to ballot candidates, from yearly CSV exports of filings and results.
+
+    ``filings`` and ``results`` are the files of each kind. They may order
+    their columns differently, and filings carry no transaction id; the
+    election calendar comes from ``data_dir``.
+    """
+    job = CampaignJob(spark, data_dir, "link_csv_exports", CsvExports(spark, data_dir, filings, results))
+    return job.linked([*CAND, "transaction_date", "transaction_amount", "donor_entity_type", "donor_name", "donor_zip"])
+
+
+def donor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many miles from each candidate the donors live: mean and median over all gifts."""
+    job = CampaignJob(spark, data_dir, "donor_reach")
+    gifts = write_and_reload(distance.gifts_by_zip(job.money, job.name_map, job.cand_keys), job.stage_path("gifts"))
+    return distance.donor_reach(job.cand_keys, gifts, job.tables.addresses(), job.tables.zip_coordinates())
+
+
 def next_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest election strictly after each distinct transaction date."""
     job = CampaignJob(spark, data_dir)

@@ -10,6 +10,7 @@ from ballotwise.sources.stages import (
 )
 from ballotwise.sources.tables import (
     CampaignTables,
+    CsvExports,
     read_calendar,
     read_contributions,
     read_geo_pairs,
@@ -22,6 +23,7 @@ from ballotwise.sources.tables import (
 
 __all__ = [
     "CampaignTables",
+    "CsvExports",
     "checkpoint_dir",
     "new_run_dir",
     "read_calendar",

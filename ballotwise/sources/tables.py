@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CONTRIBUTIONS_SCHEMA = T.StructType(
@@ -79,6 +80,23 @@ LATER_FILINGS_SCHEMA = T.StructType(
     [T.StructField("transaction_id", T.LongType()), T.StructField("recipient_candidate_name", T.StringType())]
 )
 
+ZIP_COORDINATES_SCHEMA = T.StructType(
+    [T.StructField("zip", T.StringType()), T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())]
+)
+
+ADDRESSES_SCHEMA = T.StructType(
+    [
+        T.StructField("address_id", T.LongType()),
+        T.StructField("contest_name", T.StringType()),
+        T.StructField("election_date", T.DateType()),
+        T.StructField("candidate_name", T.StringType()),
+        T.StructField("zip", T.StringType()),
+    ]
+)
+
+# Yearly CSV exports are written in Latin-1.
+EXPORT_ENCODING = "ISO-8859-1"
+
 # Header names of the filing export, mapped to the column names used here.
 RAW_CONTRIBUTION_HEADERS = {
     "RecipientCandidateNameNormalized": "recipient_candidate_name",
@@ -120,16 +138,30 @@ def canonical_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast text columns to the schema's types; bad values become null."""
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            c = df[field.name]
-            if df.schema[field.name].dataType != field.dataType:
-                c = c.try_cast(field.dataType)
-            cols.append(c.alias(field.name))
-    extra = [df[c] for c in df.columns if c not in schema.fieldNames()]
-    return df.select(*cols, *extra)
+    """Text columns in the schema's types: empty text, bad values and missing columns are null."""
+    present = set(df.columns)
+    return df.select(
+        *[(F.nullif(F.col(f.name), F.lit("")) if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
+def _goes_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text in a CSV file holds a line break: some line then has an odd number of quotes."""
+    # Read with a separator that no text uses, a line is one column.
+    lines = spark.read.option("encoding", EXPORT_ENCODING).option("sep", "\u0001").option("quote", "").schema("line string").csv(path)
+    quotes = F.length(F.regexp_replace("line", '[^"]', ""))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, headers: dict[str, str]) -> DataFrame:
+    """One CSV export with a header line, its columns in any order.
+
+    Text survives as it is, outer blanks and leading zeros included. Only a
+    file whose text goes over lines is read whole by one task; others are split.
+    """
+    reader = spark.read.option("header", True).option("encoding", EXPORT_ENCODING).option("escape", '"')
+    raw = reader.option("multiLine", _goes_over_lines(spark, path)).csv(path)
+    return _typed(canonical_columns(raw, headers), schema)
 
 
 def read_table(
@@ -141,26 +173,12 @@ def read_table(
 ) -> DataFrame:
     """Read one or more files of one table with a fixed schema.
 
-    Parquet is read with the schema directly. CSV files are read as text
-    (Latin-1, quoted, with a header), their headers mapped to canonical
-    names, then cast with ``try_cast`` so a malformed value becomes null
-    instead of failing the job. Several files are stacked by name.
+    Parquet is read with the schema directly. CSV exports are read one by
+    one (see :func:`read_csv_export`). Several files are stacked by name.
     """
-    frames = []
-    for path in _as_list(paths):
-        if fmt == "csv":
-            raw = (
-                spark.read.option("header", True)
-                .option("encoding", "ISO-8859-1")
-                .option("escape", '"')
-                .option("multiLine", False)
-                .csv(path)
-            )
-            raw = canonical_columns(raw, headers or {})
-            frames.append(_typed(raw, schema))
-        else:
-            frames.append(spark.read.schema(schema).format(fmt).load(path))
-    return union_by_name(*frames)
+    if fmt == "csv":
+        return union_by_name(*[read_csv_export(spark, path, schema, headers or {}) for path in _as_list(paths)])
+    return union_by_name(*[spark.read.schema(schema).format(fmt).load(path) for path in _as_list(paths)])
 
 
 def read_contributions(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
@@ -212,3 +230,23 @@ class CampaignTables:
 
     def geo_pairs(self) -> DataFrame:
         return read_geo_pairs(self.spark, table_path(self.data_dir, "geo_pairs"))
+
+    def zip_coordinates(self) -> DataFrame:
+        return read_table(self.spark, table_path(self.data_dir, "zip_coordinates"), ZIP_COORDINATES_SCHEMA)
+
+    def addresses(self) -> DataFrame:
+        return read_table(self.spark, table_path(self.data_dir, "candidate_addresses"), ADDRESSES_SCHEMA)
+
+
+class CsvExports(CampaignTables):
+    """The same tables, with filings and results from yearly CSV exports."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, filings: Iterable[str], results: Iterable[str]):
+        super().__init__(spark, data_dir)
+        self.filings_files, self.results_files = list(filings), list(results)
+
+    def contributions(self) -> DataFrame:
+        return read_contributions(self.spark, self.filings_files, "csv")
+
+    def results(self) -> DataFrame:
+        return read_results(self.spark, self.results_files, "csv")
