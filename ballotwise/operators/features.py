@@ -30,8 +30,10 @@ def _zero() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def _in_window(col: str, start, end) -> Column:
-    return (F.col(col) > F.lit(start)) & (F.col(col) < F.lit(end))
+def _in_window(col: str, start: _dt.date | None, end: _dt.date | None) -> Column:
+    """Whether a date lies strictly between two days; None leaves a side open."""
+    after = F.lit(True) if start is None else F.col(col) > F.lit(start)
+    return after if end is None else after & (F.col(col) < F.lit(end))
 
 
 def _scope_cols(scopes: DataFrame | None) -> list[str]:
@@ -187,8 +189,8 @@ def candidate_features(
     cand_attrs: DataFrame,
     money: DataFrame,
     name_map: DataFrame,
-    start: _dt.date = FEATURE_START,
-    end: _dt.date = FEATURE_END,
+    start: _dt.date | None = FEATURE_START,
+    end: _dt.date | None = FEATURE_END,
     scopes: DataFrame | None = None,
     width: int = 1,
 ) -> DataFrame:

@@ -41,8 +41,10 @@ from ballotwise.operators import (
     distance,
     elections,
     features,
+    forecasts,
     linkage,
     models,
+    past_donors,
     profiling,
     recommend,
     scenarios,
@@ -50,7 +52,7 @@ from ballotwise.operators import (
 from ballotwise.plans.jobs import CampaignJob
 from ballotwise.sources import CsvExports, table_path
 from ballotwise.sources.stages import write_and_reload, write_stage
-from ballotwise.streaming import TransactionStore, refresh, stored_table
+from ballotwise.streaming import Ledger, TransactionStore, funds, refresh, stored_table
 from ballotwise.streaming import stream_recipient_totals as run_totals_stream
 
 # Ingest and cleaning ----------------------------------------------------
@@ -138,6 +140,24 @@ def stream_recipient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_totals_stream(spark, table_path(data_dir, "contributions"), job.run_dir)
 
 
+def record_filings(spark: SparkSession, data_dir: str, filings: str, work_dir: str) -> Ledger:
+    """Book the filings that arrived in the folder ``filings`` since the last run under ``work_dir``."""
+    job = CampaignJob(spark, data_dir, "record_filings")
+    return funds.record_filings(spark, filings, job.calendar, work_dir)
+
+
+def refresh_candidate_funds(spark: SparkSession, data_dir: str, filings: str, work_dir: str) -> DataFrame:
+    """Every ballot candidate's money after all filings that have arrived in the folder ``filings``.
+
+    Only new files are read; what earlier runs booked is kept under ``work_dir``.
+    """
+    job = CampaignJob(spark, data_dir, "refresh_candidate_funds")
+    ledger = record_filings(spark, data_dir, filings, work_dir)
+    names = ledger.totals().select("recipient_name").distinct()
+    name_map = write_and_reload(linkage.match_names(names, linkage.ballot_names(job.raw_results)), job.stage_path("name_map"))
+    return write_and_reload(funds.candidate_funds(ledger, name_map, job.cand_keys), job.stage_path("funds"))
+
+
 def contribution_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present-value counts per column of the raw contribution export."""
     return profiling.null_profile(CampaignJob(spark, data_dir).raw_contributions)
@@ -410,6 +430,17 @@ def recommend_with_model(
     return recommend.recommend(scen, leaders, party, priority)
 
 
+def recommend_for_past_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest recommended candidate of their side for every past individual donor, except those already funded."""
+    job = CampaignJob(spark, data_dir, "recommend_for_past_donors")
+    scen, leaders = job.precompute()
+    places = job.tables.zip_coordinates()
+    qualified = write_and_reload(past_donors.recommendable(scen, leaders, job.tables.addresses(), places), job.stage_path("qualified"))
+    donors = past_donors.past_donors(job.money, job.name_map, job.candidate_rows, qualified)
+    donors = write_and_reload(donors, job.stage_path("donors"))
+    return past_donors.recommend_to_donors(donors, qualified, places)
+
+
 def opposed_races(spark: SparkSession, data_dir: str, party: str = "republican") -> DataFrame:
     """Races whose predicted winner leans against the donor's side."""
     _scen, leaders = CampaignJob(spark, data_dir, "opposed_races").precompute()
@@ -504,6 +535,14 @@ def train_vote_share_forest(spark: SparkSession, data_dir: str, model_path: str
     return models.predict(reloaded, train).select(*CAND, "vote_share", "prediction")
 
 
+def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each election's vote shares with a forest that knows only earlier elections."""
+    job = CampaignJob(spark, data_dir, "walk_forward_forecast")
+    features = forecasts.forecast_candidates(job.candidate_rows, job.money, job.name_map)
+    features = write_and_reload(features, job.stage_path("features"))
+    return write_and_reload(forecasts.walk_forward(features), job.stage_path("forecasts"))
+
+
 def race_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Whole-race cross-validation folds of the training table."""
     job = CampaignJob(spark, data_dir, "race_folds")

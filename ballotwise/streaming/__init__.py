@@ -1,6 +1,7 @@
-"""Incremental jobs: the nightly contribution refresh and running recipient totals."""
+"""Incremental jobs: the stored contribution table, running totals, and the candidates' funds."""
 
+from ballotwise.streaming.ledger import Ledger
 from ballotwise.streaming.refresh import recipient_totals, refresh, stored_table, stream_recipient_totals
 from ballotwise.streaming.store import TransactionStore
 
-__all__ = ["TransactionStore", "recipient_totals", "refresh", "stored_table", "stream_recipient_totals"]
+__all__ = ["Ledger", "TransactionStore", "recipient_totals", "refresh", "stored_table", "stream_recipient_totals"]
