@@ -118,6 +118,19 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def longest_common(text: list[str], template: list[str]) -> int:
+    """The most words that any alignment could match: a bit for each template word, cleared once it is matched."""
+    places: dict[str, int] = {}
+    for k, word in enumerate(template):
+        places[word] = places.get(word, 0) | 1 << k
+    whole = (1 << len(template)) - 1
+    free = whole
+    for word in text:
+        met = free & places.get(word, 0)
+        free = (free + met | free - met) & whole
+    return len(template) - free.bit_count()
+
+
 class LicenseMatcher:
     """Finds notices in whole texts."""
 
@@ -128,14 +141,17 @@ class LicenseMatcher:
             words = _WORD.findall(text.lower())
             self.templates.append((license_, words, Counter(words), set(zip(words, words[1:]))))
 
-    def _end(self, words: list[str], at: int, size: int, pairs: set[tuple[str, str]]) -> int:
-        """Where a notice that starts at ``at`` or soon after ends at the latest: its pairs of words carry it on."""
-        k, last = at, at + size
-        while k < min(last + 2 * size, len(words) - 1):
-            if (words[k], words[k + 1]) in pairs:
-                last = max(last, k + 1)
-            k += 1
-        return last + size
+    def _end(self, at: int, size: int, links: list[int]) -> tuple[int, int | None]:
+        """Where a notice that starts at ``at`` or soon after ends at the latest, and the next link after it.
+
+        ``links`` are the places of the template's pairs of words; they carry a notice on.
+        """
+        last = at + size
+        for k in range(bisect_left(links, at), len(links)):
+            if links[k] >= last + 2 * size:
+                return last + size, links[k]
+            last = max(last, links[k] + 1)
+        return last + size, None
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """License, coverage, start and end (code points) of the best notice at each place."""
@@ -149,11 +165,12 @@ class LicenseMatcher:
             # A template's word that the text lacks is at least one word not covered.
             if len(words) < least or size - len(counts.keys() - distinct) < least:
                 continue
+            links = [k for k, pair in enumerate(zip(words, words[1:])) if pair in pairs]
             skip_to = 0
             for at, word in enumerate(words):
                 if at < skip_to or word not in counts:
                     continue
-                end = self._end(words, at, size, pairs)
+                end, link = self._end(at, size, links)
                 most = sum(min(n, counts[w]) for w, n in Counter(words[at:end]).items() if w in counts)
                 if most >= least:
                     # Where notices follow each other, the shorter window holds fewer of them.
@@ -161,14 +178,16 @@ class LicenseMatcher:
                         matched = align(window, template)
                         if len(matched) >= least:
                             break
-                    most = len(matched)
-                if most >= least:
-                    start, end = at + matched[0][0], at + matched[-1][0]
-                    found.append((most, most / size, license_, start, end))
-                    skip_to = end + 1
-                else:
-                    # A later start can add one word for each place at most.
-                    skip_to = at + ceil(least - most)
+                    if len(matched) >= least:
+                        start, end = at + matched[0][0], at + matched[-1][0]
+                        found.append((len(matched), len(matched) / size, license_, start, end))
+                        skip_to = end + 1
+                        continue
+                    most = longest_common(words[at:end], template)
+                # A later start adds one word for each place at most, until the next link comes into its reach.
+                skip_to = at + ceil(least - most)
+                if link is not None:
+                    skip_to = min(skip_to, link - 3 * size + 1)
         best: list[tuple[str, float, int, int]] = []
         taken: list[tuple[int, int]] = []
         for _, coverage, license_, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[4] - f[3], f[3], f[2])):
