@@ -124,7 +124,8 @@ def scan_secrets(docs: DataFrame, ledger: ScanLedger, rules: Sequence[SecretRule
     kinds = {r.version: (k, r.kind) for k, r in enumerate(rules)}
     order = F.create_map(*[F.lit(x) for v, (k, _) in kinds.items() for x in (v, k)])
     kind = F.create_map(*[F.lit(x) for v, (_, name) in kinds.items() for x in (v, name)])
-    current = F.filter(F.flatten(F.collect_list("spans")), lambda s: F.array_contains(versions, s["version"]))
+    # Two jobs that scan a text at once both enter its spans.
+    current = F.filter(F.array_distinct(F.flatten(F.collect_list("spans"))), lambda s: F.array_contains(versions, s["version"]))
     named = F.transform(
         current,
         lambda s: F.struct(
