@@ -35,14 +35,17 @@ class WordEncoder:
     ends and drop white space. The first text of every slice is also encoded
     whole; ``ValueError`` tells of a tokenizer for which the results differ.
 
+    A text may spell out a special token of the tokenizer. It gives that
+    token's id, or with ``markers_as_text`` the ids of ordinary text.
+
     The cache keeps the first ``max_words`` distinct words, which include the
     frequent ones; later words are encoded anew in each slice, so memory
     stays bounded on any corpus.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, markers_as_text: bool = False, max_words: int = 500_000):
         self.whole = Tokenizer.from_str(tokenizer_json)
-        self.whole.encode_special_tokens = True
+        self.whole.encode_special_tokens = markers_as_text
         spec = json.loads(tokenizer_json)
         suffix = spec["model"].get("end_of_word_suffix")
         if not suffix:
@@ -131,10 +134,10 @@ def share_tokenizer(spark: SparkSession, tokenizer_path: str) -> Broadcast:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str, markers_as_text: bool) -> WordEncoder:
+    return WordEncoder(tokenizer_json, markers_as_text)
 
 
-def worker_encoder(tokenizer: Broadcast) -> WordEncoder:
+def worker_encoder(tokenizer: Broadcast, markers_as_text: bool = False) -> WordEncoder:
     """This Python worker's encoder; its cache lives on across tasks."""
-    return _encoder(tokenizer.value)
+    return _encoder(tokenizer.value, markers_as_text)

@@ -136,6 +136,7 @@ def pack_documents(
     end_id: int = 1,
     open_windows: int = 32,
     keep_ids: bool = True,
+    markers_as_text: bool = False,
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of ``length`` ids.
 
@@ -144,6 +145,8 @@ def pack_documents(
     ids (little-endian uint32; null without ``keep_ids``). Every document
     ends with ``end_id``; a null or empty text is that id alone. Repeated
     rows and null ids are documents of their own. Other columns are ignored.
+    With ``markers_as_text``, a text that spells out a special token of the
+    tokenizer gets the ids of ordinary text there.
 
     Only the last sequence of each merging task, one for every 64 tasks, is
     shorter than ``length`` and needs padding.
@@ -154,7 +157,7 @@ def pack_documents(
     end = np.array([end_id], dtype=ID_TYPE).tobytes()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = worker_encoder(tokenizer), Packer(length, open_windows)
+        encoder, packer = worker_encoder(tokenizer, markers_as_text), Packer(length, open_windows)
 
         def rows() -> Iterator[tuple]:
             sequence = TaskContext.get().partitionId() << 32

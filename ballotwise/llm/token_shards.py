@@ -111,12 +111,15 @@ def write_token_shards(
     end_id: int = 2,
     shard_bytes: int = 16 << 20,
     level: int = 1,
+    markers_as_text: bool = False,
 ) -> None:
     """Encode ``docs`` (doc_id, text) and write shards in ascending doc_id order.
 
     A null text is an empty document and still gets ``end_id``; a null doc_id
     sorts first; rows that repeat a doc_id are all kept, in a fixed order of
     their texts. Other columns are ignored. An empty table writes no shard.
+    With ``markers_as_text``, a text that spells out a special token of the
+    tokenizer gets the ids of ordinary text there.
 
     Each shard is one record of Spark's text writer, whose line end is the
     seekable format's closing magic number. So files go to any storage Spark
@@ -129,7 +132,7 @@ def write_token_shards(
     end = np.array([end_id], dtype=ID_TYPE).tobytes()
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition, number = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, partition, number = worker_encoder(tokenizer, markers_as_text), TaskContext.get().partitionId(), 0
         shard = ShardBuilder(partition, number, level)
 
         def out() -> pa.RecordBatch:

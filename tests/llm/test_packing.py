@@ -17,7 +17,6 @@ SCHEMA = "doc_id long, text string, ids string, start int"
 def _check(pieces, rows, length: int) -> int:
     """Every document can be put together from its pieces; returns the padding."""
     tokenizer = Tokenizer.from_file(word_tokenizer_path())
-    tokenizer.encode_special_tokens = True
     expected = defaultdict(int)
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
