@@ -37,11 +37,10 @@ def refresh(store: TransactionStore, source: DataFrame, up_to: _dt.datetime | No
     if up_to is not None:
         batch = batch.filter(F.col("loaded_at") <= F.lit(up_to))
     if last is not None and last[1] is not None:
-        mark = F.lit(last[1])
-        stored = store.current().select(F.col("transaction_id").alias("id"), F.explode("seen").alias("at")).where(F.col("at") >= mark)
+        stored = store.arrived_since(last[1]).withColumnsRenamed({"transaction_id": "id", "loaded_at": "at"})
         same = F.col("transaction_id").eqNullSafe(F.col("id")) & (F.col("loaded_at") == F.col("at"))
-        batch = batch.filter(F.col("loaded_at") >= mark).join(stored, same, "left_anti")
-    return not batch.isEmpty() and store.merge(batch)
+        batch = batch.filter(F.col("loaded_at") >= F.lit(last[1])).join(stored, same, "left_anti")
+    return store.merge(batch)
 
 
 def stored_table(store: TransactionStore) -> DataFrame:

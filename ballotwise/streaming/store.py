@@ -3,13 +3,15 @@
 Each merge writes only its own rows, to a new folder, and then appends a
 commit record that names the folder; so it costs as much as the batch is
 large, and a job stopped before its commit leaves nothing that readers see.
-Readers resolve the latest version over all committed folders. Merging is a
-set operation (latest ``loaded_at`` per id, union of the ``loaded_at`` values
+Readers resolve the latest version over all committed folders, from the last
+snapshot on: now and then the whole table is written anew, and older folders
+may stay or be deleted by whoever owns them. Merging is a set operation (latest ``loaded_at`` per id, union of the ``loaded_at`` values
 seen), so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,9 +27,13 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("high_water", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("folder", T.StringType()),
+        T.StructField("snapshot", T.BooleanType()),
     ]
 )
 
+#: Batches that may follow a snapshot before the next one is written.
+BATCHES_PER_SNAPSHOT = 20
+
 SOURCE_COLUMNS = [f.name for f in CONTRIBUTIONS_SCHEMA.fields]
 
 
@@ -61,32 +67,61 @@ class TransactionStore:
         log = self.commits()
         return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def _live(self) -> list:
+        """Commits from the last snapshot on, a bounded number."""
+        log = self.commits()
+        if log is None:
+            return []
+        first = log.where("snapshot").agg(F.max("version")).first()[0] or 0
+        return log.where(F.col("version") >= first).orderBy("version").collect()
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(*[f"{self.root}/{f}" for f in folders])
+
     def current(self) -> DataFrame | None:
         """The latest version of each transaction, or None when nothing was merged yet."""
-        log = self.commits()
-        # One row per merge.
-        folders = [] if log is None else [r["folder"] for r in log.select("folder").distinct().collect()]
+        folders = [c["folder"] for c in self._live()]
+        return _latest(self._read(folders)) if folders else None
+
+    def arrived_since(self, mark: _dt.datetime) -> DataFrame:
+        """(transaction_id, loaded_at) of the stored versions that arrived at ``mark`` or later; pairs may repeat.
+
+        Batches committed before the store had reached the mark are not read.
+        """
+        folders = [c["folder"] for c in self._live() if c["high_water"] is not None and c["high_water"] >= mark]
         if not folders:
-            return None
-        return _latest(self.spark.read.schema(self._schema()).parquet(*[f"{self.root}/{f}" for f in sorted(folders)]))
+            return self.spark.createDataFrame([], "transaction_id long, loaded_at timestamp")
+        # A row's own loaded_at is the latest that it has seen.
+        rows = self._read(folders).where(F.col("loaded_at") >= F.lit(mark))
+        return rows.select("transaction_id", F.explode("seen").alias("loaded_at")).where(F.col("loaded_at") >= F.lit(mark))
 
     def _schema(self) -> T.StructType:
         return T.StructType([*CONTRIBUTIONS_SCHEMA.fields, T.StructField("seen", T.ArrayType(T.TimestampType()))])
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> bool:
-        """Add filing rows; False if ``batch_id`` was committed before."""
+        """Add filing rows; False if there are none, or if ``batch_id`` was committed before."""
         if batch_id is not None and self.is_committed(batch_id):
             return False
-        last = self.last_commit()
-        folder = f"batches/{uuid.uuid4().hex}"
-        own = _latest(batch.select(*SOURCE_COLUMNS).withColumn("seen", F.array("loaded_at")))
-        own.write.parquet(f"{self.root}/{folder}")
-        high = self.spark.read.schema(self._schema()).parquet(f"{self.root}/{folder}").agg(F.max("loaded_at")).first()[0]
-        version, mark = (1, high) if last is None else (last[0] + 1, max((t for t in (last[1], high) if t is not None), default=None))
-        commit = self.spark.createDataFrame([(version, mark, batch_id, folder)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self._commits_path)
+        live = self._live()
+        version, mark = (live[-1]["version"], live[-1]["high_water"]) if live else (0, None)
+        folder = self._write(_latest(batch.select(*SOURCE_COLUMNS).withColumn("seen", F.array("loaded_at"))))
+        rows, high = self._read([folder]).agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+        if not rows:
+            return False
+        mark = max((t for t in (mark, high) if t is not None), default=None)
+        self._commit(version + 1, mark, batch_id, folder, False)
+        if len(live) >= BATCHES_PER_SNAPSHOT:
+            self._commit(version + 2, mark, None, self._write(self.current()), True)
         return True
 
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"batches/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _commit(self, *values) -> None:
+        self.spark.createDataFrame([values], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits_path)
+
 
 def _latest(rows: DataFrame) -> DataFrame:
     """Per transaction id the row with the greatest ``loaded_at``, and the ``loaded_at`` values seen.

@@ -74,6 +74,27 @@ def test_rows_that_share_the_mark_in_a_later_export(spark, data_root, tmp_path):
     assert stored_table(store).where("transaction_id = -5").count() == 1
 
 
+def test_snapshots_and_what_a_refresh_reads(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(import_module("ballotwise.streaming.store"), "BATCHES_PER_SNAPSHOT", 2)
+    folder = f"{data_root}/odd"
+    source = read_contributions(spark, table_path(folder, "contributions"))
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    lo, hi = source.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    for k in range(1, 5):
+        night = lo + (hi - lo) * k / 4
+        refresh(store, source, up_to=night)
+        _, mark, _ = store.last_commit()
+        arrived = {tuple(r) for r in store.arrived_since(mark).collect()}
+        assert arrived == {tuple(r) for r in source.where(F.col("loaded_at").between(mark, night)).select("transaction_id", "loaded_at").collect()}
+    commits = store.commits().orderBy("version").collect()
+    assert [c.snapshot for c in commits] == [False, False, False, True, False]
+    assert len(store.current().inputFiles()) < len(store._read([c.folder for c in commits]).inputFiles())
+    assert not refresh(store, source)
+    assert _state(stored_table(store)) == _expected(folder)
+    # The newest batch alone has reached the mark.
+    assert all(commits[-1].folder in f for f in store.arrived_since(mark).inputFiles())
+
+
 def test_stream_over_part_files_and_after_a_stop(spark, data_root, tmp_path, monkeypatch):
     whole = f"{data_root}/sf0.001/contributions.parquet"
     expected = stream_recipient_totals(spark, whole, str(tmp_path / "whole")).collect()
