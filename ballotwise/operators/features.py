@@ -7,7 +7,7 @@ one small pre-aggregated row per task instead of a skewed shuffle. The
 much smaller totals are then resolved to ballot names and attached to
 candidates.
 
-Every function can also run for several windows at once: pass a
+Features can also be computed for several windows at once: pass a
 ``scopes`` DataFrame with columns (``as_of``, ``window_start``,
 ``window_end``) and every output gains an ``as_of`` column.
 """
@@ -56,57 +56,70 @@ def windowed_candidates(
     return legis.join(F.broadcast(scopes), cond).drop("window_start", "window_end")
 
 
-def money_totals(
-    money: DataFrame,
-    name_map: DataFrame,
-    start: _dt.date = FEATURE_START,
-    end: _dt.date = FEATURE_END,
-    scopes: DataFrame | None = None,
-) -> DataFrame:
-    """Windowed money per (ballot name, election[, as_of]).
-
-    ``money`` holds filing rows with ``recipient_name``, ``election_date``,
-    ``transaction_date``, ``transaction_amount`` and ``donor_entity_type``;
-    ``name_map`` maps ``recipient_name`` to ``ballot_name``. Columns:
-    ``raised`` (all money, refunds netting), ``n_ind`` and ``s_ind``
-    (count and sum of rows whose donor type is exactly ``IND``) and
-    ``s_pty`` (sum of rows whose donor type is exactly ``PTY``).
-    """
-    amount = F.col("transaction_amount")
-    etype = F.col("donor_entity_type")
-    measures = {
+def _measures() -> dict[str, Column]:
+    """All money with refunds netting, count and sum of exactly ``IND`` rows, and sum of exactly ``PTY`` rows."""
+    amount, etype = F.col("transaction_amount"), F.col("donor_entity_type")
+    return {
         "raised": F.sum(amount),
         "n_ind": F.count(F.when(etype == "IND", F.lit(1))),
         "s_ind": F.sum(F.when(etype == "IND", amount)),
         "s_pty": F.sum(F.when(etype == "PTY", amount)),
     }
-    scope = _scope_cols(scopes)
-    if scopes is None:
-        rows = money.filter(_in_window("transaction_date", start, end))
-        by_recipient = rows.groupBy("recipient_name", "election_date").agg(
-            *[m.alias(k) for k, m in measures.items()]
-        )
-    else:
-        # One pre-aggregated row per recipient, election and day, then each
-        # day is credited to every window that contains it.
-        daily = money.groupBy("recipient_name", "election_date", "transaction_date").agg(
-            *[m.alias(k) for k, m in measures.items()]
-        )
-        d = F.col("transaction_date")
-        cond = (d > F.col("window_start")) & (d < F.col("window_end"))
-        by_recipient = (
-            daily.join(F.broadcast(scopes), cond)
-            .groupBy("as_of", "recipient_name", "election_date")
-            .agg(*[F.sum(k).alias(k) for k in measures])
-        )
+
+
+def _by_ballot_name(money: DataFrame, name_map: DataFrame, *extra: str) -> DataFrame:
+    """The measures of filing rows per (ballot name, election, ``extra``), summed before names are looked up."""
+    measures = _measures()
+    by_recipient = money.groupBy("recipient_name", "election_date", *extra).agg(*[m.alias(k) for k, m in measures.items()])
     mapping = name_map.select("recipient_name", F.col("ballot_name").alias("candidate_name"))
     return (
         by_recipient.join(mapping, "recipient_name")
-        .groupBy(*scope, "candidate_name", "election_date")
+        .groupBy("candidate_name", "election_date", *extra)
         .agg(*[F.sum(k).alias(k) for k in measures])
     )
 
 
+def money_totals(
+    money: DataFrame,
+    name_map: DataFrame,
+    start: _dt.date | None = FEATURE_START,
+    end: _dt.date | None = FEATURE_END,
+) -> DataFrame:
+    """Money per (ballot name, election) in one window: ``raised``, ``n_ind``, ``s_ind`` and ``s_pty``.
+
+    ``money`` holds filing rows with ``recipient_name``, ``election_date``,
+    ``transaction_date``, ``transaction_amount`` and ``donor_entity_type``;
+    ``name_map`` maps ``recipient_name`` to ``ballot_name``.
+    """
+    return _by_ballot_name(money.filter(_in_window("transaction_date", start, end)), name_map)
+
+
+def scoped_money_totals(money: DataFrame, name_map: DataFrame, cands: DataFrame, scopes: DataFrame) -> DataFrame:
+    """:func:`money_totals` of each candidate of ``cands`` in the window of its ``as_of``.
+
+    Days are summed between the dates at which windows begin or end. A
+    window's money is then the running total at its end less that at its
+    start, so no day is paired with all windows that contain it.
+    """
+    start, end = F.col("window_start").alias("at"), F.date_sub("window_end", 1).alias("at")
+    edges = scopes.select("as_of", F.explode(F.array(F.struct(start, F.lit(False).alias("ends")), F.struct(end, F.lit(True).alias("ends")))).alias("edge"))
+    edges = edges.select("as_of", "edge.*")
+    steps = edges.select("at").distinct().withColumn("before", F.lag("at").over(Window.orderBy("at"))).filter(F.col("before").isNotNull())
+    # One row for each calendar day at most.
+    days = steps.select("at", F.explode(F.sequence(F.date_add("before", 1), "at")).alias("transaction_date"))
+    sums = _by_ballot_name(money.join(F.broadcast(days), "transaction_date"), name_map, "at")
+
+    keys = ["candidate_name", "election_date"]
+    lookups = cands.select("as_of", *keys).distinct().join(edges, "as_of")
+    upto = Window.partitionBy(*keys).orderBy("at")
+    running = sums.unionByName(lookups, allowMissingColumns=True).withColumns({k: F.sum(k).over(upto) for k in _measures()})
+    return (
+        running.filter(F.col("ends").isNotNull())
+        .groupBy("as_of", *keys)
+        .agg(*[F.sum(F.when(F.col("ends"), F.col(k)).otherwise(-F.col(k))).alias(k) for k in _measures()])
+    )
+
+
 def candidate_money(
     cands: DataFrame,
     totals: DataFrame,
@@ -202,7 +215,10 @@ def candidate_features(
     only after the election, so scores built on them are retrospective.
     """
     cands = windowed_candidates(cand_attrs, start, end, scopes)
-    totals = money_totals(money, name_map, start, end, scopes)
+    if scopes is None:
+        totals = money_totals(money, name_map, start, end)
+    else:
+        totals = scoped_money_totals(money, name_map, cands, scopes)
     with_money = candidate_money(cands, totals, scopes)
     encoded = with_money.withColumns(
         {
