@@ -36,6 +36,8 @@ from ballotwise.config import (
 from ballotwise.functions.geo import great_circle_miles
 from ballotwise.functions.parties import election_code, flag_to_int, party_lean
 from ballotwise.operators import (
+    accounting,
+    backtest,
     cleaning,
     contributions,
     distance,
@@ -45,6 +47,7 @@ from ballotwise.operators import (
     linkage,
     models,
     past_donors,
+    pooling,
     profiling,
     recommend,
     scenarios,
@@ -230,6 +233,18 @@ def donor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance.donor_reach(job.cand_keys, gifts, job.tables.addresses(), job.tables.zip_coordinates())
 
 
+def account_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the filed money reaches a candidate, and how much is lost at which step of the linking."""
+    job = CampaignJob(spark, data_dir, "account_for_money")
+    return accounting.account_for_money(job.filings, job.name_map, job.cand_keys)
+
+
+def gifts_over_limit(spark: SparkSession, data_dir: str, limit: int = DEFAULT_BUDGET) -> DataFrame:
+    """Individual donors who gave one candidate more than ``limit`` dollars for an election, and the excess to return."""
+    job = CampaignJob(spark, data_dir, "gifts_over_limit")
+    return accounting.gifts_over_limit(job.filings, job.name_map, job.cand_keys, limit)
+
+
 def next_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest election strictly after each distinct transaction date."""
     job = CampaignJob(spark, data_dir)
@@ -441,6 +456,20 @@ def recommend_for_past_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return past_donors.recommend_to_donors(donors, qualified, places)
 
 
+def backtest_donations(spark: SparkSession, data_dir: str, lead_days: int = 180) -> DataFrame:
+    """Whether candidates who trailed ``lead_days`` before a past primary got the required donation, and whether they advanced.
+
+    Writes a report of both per election beside it.
+    """
+    job = CampaignJob(spark, data_dir, "backtest_donations")
+    cands = backtest.past_primary_candidates(job.cand_keys, job.money, job.name_map, job.calendar, lead_days)
+    cands = write_and_reload(cands, job.stage_path("candidates"))
+    tested = backtest.backtest_donations(cands, job.candidate_rows, scenarios.formula_scorer())
+    tested = write_and_reload(tested, job.stage_path("backtest"))
+    write_stage(backtest.advance_rates(tested), job.stage_path("advance_rates"))
+    return tested
+
+
 def opposed_races(spark: SparkSession, data_dir: str, party: str = "republican") -> DataFrame:
     """Races whose predicted winner leans against the donor's side."""
     _scen, leaders = CampaignJob(spark, data_dir, "opposed_races").precompute()
@@ -469,13 +498,11 @@ def _request_scopes(good: DataFrame) -> DataFrame:
     )
 
 
-def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked recommendations and donation counts for every valid stored request.
+def _request_scenarios(job: CampaignJob) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The valid requests, and the scenarios and leaders of every distinct as-of date, computed in one plan.
 
-    Scenarios are computed for every distinct as-of date in one plan;
-    invalid requests are written to a quarantine table with a reason.
+    Invalid requests are written to a quarantine table with a reason.
     """
-    job = CampaignJob(spark, data_dir, "recommend_for_requests")
     requests = job.tables.requests().withColumn("as_of", F.coalesce("as_of", F.lit(DEFAULT_AS_OF)))
     good, bad = recommend.valid_requests(requests)
     write_stage(bad, job.stage_path("rejected_requests"))
@@ -484,11 +511,23 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = job.features(SCENARIO_START, DEFAULT_AS_OF, scopes=scopes)
     scen, leaders = scenarios.precompute(feats, scenarios.formula_scorer(), SERVED_GRID, scope=["as_of"])
     scen = write_and_reload(scen, job.stage_path("scenarios"))
-    leaders = write_and_reload(leaders, job.stage_path("leaders"))
-    recs = recommend.recommend_for_requests(good, scen, leaders)
+    return good, scen, write_and_reload(leaders, job.stage_path("leaders"))
+
+
+def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked recommendations and donation counts for every valid stored request."""
+    job = CampaignJob(spark, data_dir, "recommend_for_requests")
+    recs = recommend.recommend_for_requests(*_request_scenarios(job))
     return write_and_reload(recs, job.stage_path("recommendations"))
 
 
+def pool_donor_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored request gives if all that are alike fund their candidates together, one after another."""
+    job = CampaignJob(spark, data_dir, "pool_donor_budgets")
+    good, scen, leaders = _request_scenarios(job)
+    return pooling.pool_budgets(good, recommend.eligible_for_requests(good, scen, leaders))
+
+
 def donations_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid request and each of its recommended candidates, donations of its budget needed."""
     recs = recommend_for_requests(spark, data_dir)
