@@ -56,7 +56,7 @@ def windowed_candidates(
     return legis.join(F.broadcast(scopes), cond).drop("window_start", "window_end")
 
 
-def _measures() -> dict[str, Column]:
+def money_measures() -> dict[str, Column]:
     """All money with refunds netting, count and sum of exactly ``IND`` rows, and sum of exactly ``PTY`` rows."""
     amount, etype = F.col("transaction_amount"), F.col("donor_entity_type")
     return {
@@ -67,9 +67,9 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _by_ballot_name(money: DataFrame, name_map: DataFrame, *extra: str) -> DataFrame:
+def totals_by_ballot_name(money: DataFrame, name_map: DataFrame, *extra: str) -> DataFrame:
     """The measures of filing rows per (ballot name, election, ``extra``), summed before names are looked up."""
-    measures = _measures()
+    measures = money_measures()
     by_recipient = money.groupBy("recipient_name", "election_date", *extra).agg(*[m.alias(k) for k, m in measures.items()])
     mapping = name_map.select("recipient_name", F.col("ballot_name").alias("candidate_name"))
     return (
@@ -91,7 +91,7 @@ def money_totals(
     ``transaction_date``, ``transaction_amount`` and ``donor_entity_type``;
     ``name_map`` maps ``recipient_name`` to ``ballot_name``.
     """
-    return _by_ballot_name(money.filter(_in_window("transaction_date", start, end)), name_map)
+    return totals_by_ballot_name(money.filter(_in_window("transaction_date", start, end)), name_map)
 
 
 def scoped_money_totals(money: DataFrame, name_map: DataFrame, cands: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -107,16 +107,16 @@ def scoped_money_totals(money: DataFrame, name_map: DataFrame, cands: DataFrame,
     steps = edges.select("at").distinct().withColumn("before", F.lag("at").over(Window.orderBy("at"))).filter(F.col("before").isNotNull())
     # One row for each calendar day at most.
     days = steps.select("at", F.explode(F.sequence(F.date_add("before", 1), "at")).alias("transaction_date"))
-    sums = _by_ballot_name(money.join(F.broadcast(days), "transaction_date"), name_map, "at")
+    sums = totals_by_ballot_name(money.join(F.broadcast(days), "transaction_date"), name_map, "at")
 
     keys = ["candidate_name", "election_date"]
     lookups = cands.select("as_of", *keys).distinct().join(edges, "as_of")
     upto = Window.partitionBy(*keys).orderBy("at")
-    running = sums.unionByName(lookups, allowMissingColumns=True).withColumns({k: F.sum(k).over(upto) for k in _measures()})
+    running = sums.unionByName(lookups, allowMissingColumns=True).withColumns({k: F.sum(k).over(upto) for k in money_measures()})
     return (
         running.filter(F.col("ends").isNotNull())
         .groupBy("as_of", *keys)
-        .agg(*[F.sum(F.when(F.col("ends"), F.col(k)).otherwise(-F.col(k))).alias(k) for k in _measures()])
+        .agg(*[F.sum(F.when(F.col("ends"), F.col(k)).otherwise(-F.col(k))).alias(k) for k in money_measures()])
     )
 
 
@@ -219,6 +219,11 @@ def candidate_features(
         totals = money_totals(money, name_map, start, end)
     else:
         totals = scoped_money_totals(money, name_map, cands, scopes)
+    return feature_table(cands, totals, scopes, width)
+
+
+def feature_table(cands: DataFrame, totals: DataFrame, scopes: DataFrame | None = None, width: int = 1) -> DataFrame:
+    """The feature columns of candidates whose money in the window is ``totals``."""
     with_money = candidate_money(cands, totals, scopes)
     encoded = with_money.withColumns(
         {

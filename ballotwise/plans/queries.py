@@ -41,8 +41,10 @@ from ballotwise.operators import (
     cleaning,
     contributions,
     distance,
+    donor_ideology,
     elections,
     features,
+    follow_up,
     forecasts,
     linkage,
     models,
@@ -245,6 +247,14 @@ def gifts_over_limit(spark: SparkSession, data_dir: str, limit: int = DEFAULT_BU
     return accounting.gifts_over_limit(job.filings, job.name_map, job.cand_keys, limit)
 
 
+def ideology_from_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate's place on the ideology scale, by its party and by whom else its donors back."""
+    job = CampaignJob(spark, data_dir, "ideology_from_donors")
+    backed = write_and_reload(donor_ideology.backings(job.money, job.name_map, job.cand_keys), job.stage_path("backings"))
+    parties = write_and_reload(donor_ideology.party_scores(job.candidate_rows), job.stage_path("parties"))
+    return donor_ideology.ideology_from_donors(parties, backed, job.stage_path("scores"))
+
+
 def next_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest election strictly after each distinct transaction date."""
     job = CampaignJob(spark, data_dir)
@@ -498,15 +508,17 @@ def _request_scopes(good: DataFrame) -> DataFrame:
     )
 
 
-def _request_scenarios(job: CampaignJob) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The valid requests, and the scenarios and leaders of every distinct as-of date, computed in one plan.
-
-    Invalid requests are written to a quarantine table with a reason.
-    """
+def _valid_requests(job: CampaignJob) -> DataFrame:
+    """The valid requests; invalid ones are written to a quarantine table with a reason."""
     requests = job.tables.requests().withColumn("as_of", F.coalesce("as_of", F.lit(DEFAULT_AS_OF)))
     good, bad = recommend.valid_requests(requests)
     write_stage(bad, job.stage_path("rejected_requests"))
-    good = write_and_reload(good, job.stage_path("valid_requests"))
+    return write_and_reload(good, job.stage_path("valid_requests"))
+
+
+def _request_scenarios(job: CampaignJob) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The valid requests, and the scenarios and leaders of every distinct as-of date, computed in one plan."""
+    good = _valid_requests(job)
     scopes = _request_scopes(good)
     feats = job.features(SCENARIO_START, DEFAULT_AS_OF, scopes=scopes)
     scen, leaders = scenarios.precompute(feats, scenarios.formula_scorer(), SERVED_GRID, scope=["as_of"])
@@ -521,6 +533,17 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(recs, job.stage_path("recommendations"))
 
 
+def follow_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What filings loaded since each request have changed in its recommendations."""
+    job = CampaignJob(spark, data_dir, "follow_up_requests")
+    asked = write_and_reload(follow_up.request_views(_valid_requests(job), job.money), job.stage_path("asked"))
+    views = asked.select("as_of", "known").unionByName(asked.select("as_of", F.col("latest").alias("known")))
+    feats = follow_up.view_features(job.cand_attrs, job.money, job.name_map, views.distinct(), SCENARIO_START)
+    feats = write_and_reload(feats, job.stage_path("features"))
+    changes = follow_up.changed_recommendations(asked, feats, scenarios.formula_scorer(), SERVED_GRID)
+    return follow_up.changes_by_request(asked, write_and_reload(changes, job.stage_path("changes")))
+
+
 def pool_donor_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored request gives if all that are alike fund their candidates together, one after another."""
     job = CampaignJob(spark, data_dir, "pool_donor_budgets")
