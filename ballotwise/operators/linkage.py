@@ -222,19 +222,15 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def match_names(
-    recipients: DataFrame,
-    ballots: DataFrame,
-    threshold: int = MATCH_THRESHOLD,
-) -> DataFrame:
-    """Best ballot name for each recipient whose token-set score exceeds ``threshold``.
-
-    Ties on the score go to the smallest ballot name. Recipients with no
-    ballot name above the threshold are absent.
-    """
+def similar_names(recipients: DataFrame, ballots: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """All pairs (recipient_name, ballot_name) whose token-set score exceeds ``threshold``, with the score."""
     if threshold < _MIN_LOSSLESS_THRESHOLD:
         raise ValueError(f"blocking is lossless only for thresholds of {_MIN_LOSSLESS_THRESHOLD} and up")
-    scored = score_pairs(candidate_pairs(recipients, ballots)).filter(F.col("score") > threshold)
+    return score_pairs(candidate_pairs(recipients, ballots)).filter(F.col("score") > threshold)
+
+
+def best_matches(scored: DataFrame) -> DataFrame:
+    """The ballot name with the highest score of each recipient; ties go to the smallest ballot name."""
     best = scored.groupBy("recipient_name").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("ballot_name"))).alias("best")
     )
@@ -245,6 +241,18 @@ def match_names(
     )
 
 
+def match_names(
+    recipients: DataFrame,
+    ballots: DataFrame,
+    threshold: int = MATCH_THRESHOLD,
+) -> DataFrame:
+    """Best ballot name for each recipient whose token-set score exceeds ``threshold``.
+
+    Recipients with no ballot name above the threshold are absent.
+    """
+    return best_matches(similar_names(recipients, ballots, threshold))
+
+
 def resolve_names(money: DataFrame, name_map: DataFrame, name_col: str = "recipient_name") -> DataFrame:
     """Add ``candidate_name``: the recipient's matched ballot name, null if unmatched.
 

@@ -57,7 +57,7 @@ from ballotwise.operators import (
 from ballotwise.plans.jobs import CampaignJob
 from ballotwise.sources import CsvExports, table_path
 from ballotwise.sources.stages import write_and_reload, write_stage
-from ballotwise.streaming import Ledger, TransactionStore, funds, refresh, stored_table
+from ballotwise.streaming import Ledger, TransactionStore, funds, refresh, refresh_name_map, stored_table
 from ballotwise.streaming import stream_recipient_totals as run_totals_stream
 
 # Ingest and cleaning ----------------------------------------------------
@@ -154,12 +154,12 @@ def record_filings(spark: SparkSession, data_dir: str, filings: str, work_dir: s
 def refresh_candidate_funds(spark: SparkSession, data_dir: str, filings: str, work_dir: str) -> DataFrame:
     """Every ballot candidate's money after all filings that have arrived in the folder ``filings``.
 
-    Only new files are read; what earlier runs booked is kept under ``work_dir``.
+    Only new files are read and new names compared; what earlier runs did is kept under ``work_dir``.
     """
     job = CampaignJob(spark, data_dir, "refresh_candidate_funds")
     ledger = record_filings(spark, data_dir, filings, work_dir)
     names = ledger.totals().select("recipient_name").distinct()
-    name_map = write_and_reload(linkage.match_names(names, linkage.ballot_names(job.raw_results)), job.stage_path("name_map"))
+    name_map = refresh_name_map(names, linkage.ballot_names(job.raw_results), work_dir)
     return write_and_reload(funds.candidate_funds(ledger, name_map, job.cand_keys), job.stage_path("funds"))
 
 

@@ -1,7 +1,8 @@
-"""Incremental jobs: the stored contribution table, running totals, and the candidates' funds."""
+"""Incremental jobs: the stored contribution table, running totals, the candidates' funds, and a lasting name map."""
 
 from ballotwise.streaming.ledger import Ledger
+from ballotwise.streaming.name_map import refresh_name_map
 from ballotwise.streaming.refresh import recipient_totals, refresh, stored_table, stream_recipient_totals
 from ballotwise.streaming.store import TransactionStore
 
-__all__ = ["Ledger", "TransactionStore", "recipient_totals", "refresh", "stored_table", "stream_recipient_totals"]
+__all__ = ["Ledger", "TransactionStore", "recipient_totals", "refresh", "refresh_name_map", "stored_table", "stream_recipient_totals"]
