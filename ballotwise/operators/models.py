@@ -11,15 +11,18 @@ independent.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotwise.config import (
@@ -34,6 +37,7 @@ from ballotwise.config import (
     SERVING_FEATURES,
 )
 from ballotwise.operators.common import dense_index
+from ballotwise.sources.stages import new_run_dir
 
 FEATURES_COL = "_features"
 
@@ -148,9 +152,11 @@ def holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = FOREST_
 # Metrics ----------------------------------------------------------------
 
 
-def normalise_by_race(df: DataFrame, col: str = "prediction", out: str = "pred_vote_pct") -> DataFrame:
-    """Divide predictions by their race sum (null when that sum is 0)."""
-    s = F.sum(col).over(Window.partitionBy(*RACE))
+def normalise_by_race(
+    df: DataFrame, col: str = "prediction", out: str = "pred_vote_pct", by: Sequence[str] = ()
+) -> DataFrame:
+    """Divide predictions by their race sum (null when that sum is 0), for each value of ``by`` apart."""
+    s = F.sum(col).over(Window.partitionBy(*by, *RACE))
     return df.withColumn(out, F.when(s != 0, F.col(col) / s))
 
 
@@ -183,9 +189,9 @@ def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] =
     )
 
 
-def _rmse(df: DataFrame, label: str, pred: str) -> DataFrame:
+def _rmse(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
     e = F.col(label).cast("double") * 100 - F.col(pred).cast("double") * 100
-    return df.agg(F.sqrt(F.avg(e * e)).alias("rmse"))
+    return df.groupBy(*by).agg(F.sqrt(F.avg(e * e)).alias("rmse"))
 
 
 # Cross-validation -------------------------------------------------------
@@ -243,6 +249,60 @@ def cv_report(spark, scores: list[tuple[int, float, float]], spread: bool = True
     return df if spread else df.select("fold", "rmse_test", "rmse_train")
 
 
+def cut_predictions(model: PipelineModel, depths: Sequence[int]) -> Callable[[DataFrame], DataFrame]:
+    """A scorer that adds a row's predictions as if the forest had only grown to each of ``depths``.
+
+    Every node keeps the mean of its training rows, which is what it would
+    predict as a leaf. If no feature is left out at random, a tree cut at a
+    depth is the tree that a fit to that depth grows. Adds ``depth`` and
+    ``prediction``, so each row comes back once for each depth.
+    """
+    fitted = model.stages[-1]
+    spark = SparkSession.active()
+    path = new_run_dir(spark, "cut-forest")
+    fitted.save(path)
+    # At most 2 ** (depth + 1) nodes of each tree.
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild")
+    trees = defaultdict(dict)
+    for tree, node, *rest in nodes.collect():
+        trees[tree][node] = rest
+    leaves = []
+    for _, tree in sorted(trees.items()):
+        paths, found = {0: [tree[0][0]]}, []
+        for node, (_, left, right) in sorted(tree.items()):
+            own = paths.pop(node)
+            if left < 0:
+                found.append([own[min(d, len(own) - 1)] for d in depths])
+            else:
+                paths |= {child: [*own, tree[child][0]] for child in (left, right)}
+        leaves.append(np.array(found))
+
+    @F.pandas_udf("array<double>")
+    def by_depth(reached: pd.Series) -> pd.Series:
+        places = np.stack(reached).astype(int)
+        return pd.Series(list(sum(own[places[:, k]] for k, own in enumerate(leaves)) / len(leaves)))
+
+    def score(df: DataFrame) -> DataFrame:
+        fitted.setLeafCol("_leaf")
+        scored = drop_model_columns(model.transform(df)).withColumn("_cut", by_depth(vector_to_array("_leaf")))
+        each = F.transform("_cut", lambda p, k: F.struct(F.get(F.array(*map(F.lit, depths)), k).alias("depth"), p.alias("prediction")))
+        return scored.drop("prediction", "_leaf").select("*", F.inline(each)).drop("_cut")
+
+    return score
+
+
+def _fold_scores_by_depth(
+    folded: DataFrame, fold: int, depths: Sequence[int], feature_cols: Sequence[str], label: str, params: dict
+) -> dict[int, tuple[float, float]]:
+    """What :func:`_fold_scores` gives for each depth, from one forest."""
+    train, test = folded.filter(F.col("fold") != fold), folded.filter(F.col("fold") == fold)
+    score = cut_predictions(fit_forest(train, feature_cols, label, max_depth=max(depths), **params), depths)
+    errors = []
+    for rows, pred in ((normalise_by_race(score(test), by=["depth"]), "pred_vote_pct"), (score(train), "prediction")):
+        errors.append({r.depth: r.rmse for r in _rmse(rows, label, pred, ["depth"]).collect()})
+    return {d: (errors[0].get(d), errors[1].get(d)) for d in depths}
+
+
 def grid_search(
     folded: DataFrame,
     depths: Sequence[int] = tuple(range(1, 11)),
@@ -250,25 +310,25 @@ def grid_search(
     k: int = 5,
     feature_cols: Sequence[str] = SERVING_FEATURES,
     label: str = "vote_share",
-    features_per_split: str = "all",
     seed: int = FOREST_SEED,
 ) -> list[tuple[int, int, float, float]]:
     """Race-grouped CV of every (depth, trees) setting: mean test and train RMSE.
 
-    All fits run concurrently on a thread pool over the cached folds.
+    Every feature is tried at each split, so one forest of the greatest depth
+    also answers for all smaller ones. Forests of other sizes draw other rows
+    and are fitted on their own, concurrently, over the cached folds.
     """
-    settings = [(d, t, f) for d in depths for t in trees for f in range(k)]
+    params = {"features_per_split": "all", "seed": seed}
 
     def run(setting):
-        d, t, f = setting
-        params = {"max_depth": d, "num_trees": t, "features_per_split": features_per_split, "seed": seed}
-        return setting, _fold_scores(folded, f, feature_cols, label, params)
+        t, f = setting
+        return t, _fold_scores_by_depth(folded, f, depths, feature_cols, label, {"num_trees": t, **params})
 
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-        results = list(pool.map(run, settings))
     acc: dict[tuple[int, int], list[tuple[float, float]]] = {}
-    for (d, t, _f), (te, tr) in results:
-        acc.setdefault((d, t), []).append((te, tr))
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        for t, scores in pool.map(run, [(t, f) for t in trees for f in range(k)]):
+            for d, errors in scores.items():
+                acc.setdefault((d, t), []).append(errors)
     return [
         (d, t, _mean([x[0] for x in v]), _mean([x[1] for x in v])) for (d, t), v in sorted(acc.items())
     ]

@@ -123,3 +123,17 @@ def test_fold_scores_match_separate_scoring(spark):
     want_train = float(np.sqrt(np.mean((100 * train.vote_share - 100 * train.prediction) ** 2)))
     assert got_test == pytest.approx(want_test, rel=1e-9)
     assert got_train == pytest.approx(want_train, rel=1e-9)
+
+
+def test_cut_forest_equals_separate_fits(spark):
+    """Races are made up; every depth and number of trees is also fitted on its own."""
+    rng = np.random.default_rng(8)
+    rows = [(f"Race {r}", f"C{c}", *map(float, rng.integers(0, 30, 2)), float(rng.random()), r % 3) for r in range(40) for c in range(4)]
+    df = spark.createDataFrame(rows, "contest_name string, candidate_name string, x1 double, x2 double, vote_share double, fold int")
+    df = df.withColumn("election_date", F.lit("2018-06-05").cast("date")).cache()
+    found = models.grid_search(df, (1, 3, 7), (1, 4), 3, ["x1", "x2"])
+    assert [r[:2] for r in found] == [(1, 1), (1, 4), (3, 1), (3, 4), (7, 1), (7, 4)]
+    for depth, trees, test, train in found:
+        params = {"max_depth": depth, "num_trees": trees, "features_per_split": "all"}
+        alone = [models._fold_scores(df, f, ["x1", "x2"], "vote_share", params) for f in range(3)]
+        assert (test, train) == (pytest.approx(np.mean([a[0] for a in alone])), pytest.approx(np.mean([a[1] for a in alone])))
