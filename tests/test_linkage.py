@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from ballotwise.functions.names import token_set_score_of_tokens
@@ -56,6 +58,32 @@ def test_candidate_pairs_fewer_than_all(spark, data_root):
     assert linkage.candidate_pairs(rec, bal).count() < rec.count() * bal.count()
 
 
+def test_names_in_several_blocks(spark, monkeypatch):
+    # Made-up names: misspelt in every word, in another order, without spaces, with common words, and very long ones.
+    rng = random.Random(5)
+    parts = ["".join(rng.choices("aeioubdklmnrst", k=rng.randint(1, 9))) for _ in range(60)]
+    ballots = sorted({" ".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(150)} | {"ab " * 3 + "xy" * 40, "Ārpad Čapek", "q" * 70})
+
+    def misspelt(name):
+        letters = list(name)
+        for _ in range(rng.randint(0, 4)):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "a", "n", " ", "ee"])
+        words = "".join(letters).split()
+        rng.shuffle(words)
+        return " ".join(words)
+
+    recipients = sorted({misspelt(b) for b in ballots for _ in range(3)})
+    rec = spark.createDataFrame([(r,) for r in recipients], "recipient_name string")
+    bal = spark.createDataFrame([(b,) for b in ballots], "ballot_name string")
+    monkeypatch.setattr(linkage, "NAMES_PER_BLOCK", 60)
+    tokens = {n: t for df in (rec, bal) for n, t in df.select(df[0], linkage.name_tokens(df[0])).collect()}
+    scores = {(r, b): token_set_score_of_tokens(tokens[r], tokens[b]) for r in recipients for b in ballots}
+    found = {(p.recipient_name, p.ballot_name): p.score for p in linkage.similar_names(rec, bal).collect()}
+    assert found == {pair: score for pair, score in scores.items() if score > 80}
+    # Hardly a pair is formed that doesn't pass, so pairs don't grow with the product of the two name counts.
+    assert linkage.candidate_pairs(rec, bal).count() < 1.2 * len(found)
+
+
 def test_threshold_below_lossless_range_is_refused(spark):
     df = spark.createDataFrame([("A",)], "recipient_name string")
     with pytest.raises(ValueError):
