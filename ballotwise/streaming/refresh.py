@@ -45,7 +45,7 @@ def refresh(store: TransactionStore, source: DataFrame, up_to: _dt.datetime | No
 
 def stored_table(store: TransactionStore) -> DataFrame:
     """The stored contributions: latest row per transaction and its version count."""
-    state = store.current()
+    state = store.current(STORED_COLUMNS)
     if state is None:
         raise RuntimeError("nothing has been merged into the store yet")
     return state.select(*STORED_COLUMNS, F.size("seen").cast("long").alias("versions"))

@@ -3,7 +3,7 @@
 Each merge writes only its own rows, to a new folder, and then appends a
 commit record that names the folder; so it costs as much as the batch is
 large, and a job stopped before its commit leaves nothing that readers see.
-Readers resolve the latest version over all committed folders, from the last
+A batch is stored as it comes, without a shuffle. Readers resolve the latest version of the columns they ask for over all committed folders, from the last
 snapshot on: now and then the whole table is written anew, and older folders
 may stay or be deleted by whoever owns them. Merging is a set operation (latest ``loaded_at`` per id, union of the ``loaded_at`` values
 seen), so replaying a batch changes nothing.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,14 @@ class TransactionStore:
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(*[f"{self.root}/{f}" for f in folders])
 
-    def current(self) -> DataFrame | None:
-        """The latest version of each transaction, or None when nothing was merged yet."""
+    def current(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame | None:
+        """The latest version of each transaction, or None when nothing was merged yet.
+
+        ``transaction_id``, ``loaded_at`` and the ``loaded_at`` values ``seen``
+        come with any ``columns``; what isn't asked for is neither read nor shuffled.
+        """
         folders = [c["folder"] for c in self._live()]
-        return _latest(self._read(folders)) if folders else None
+        return _latest(self._read(folders), columns) if folders else None
 
     def arrived_since(self, mark: _dt.datetime) -> DataFrame:
         """(transaction_id, loaded_at) of the stored versions that arrived at ``mark`` or later; pairs may repeat.
@@ -104,7 +109,7 @@ class TransactionStore:
             return False
         live = self._live()
         version, mark = (live[-1]["version"], live[-1]["high_water"]) if live else (0, None)
-        folder = self._write(_latest(batch.select(*SOURCE_COLUMNS).withColumn("seen", F.array("loaded_at"))))
+        folder = self._write(batch.select(*SOURCE_COLUMNS, F.array("loaded_at").alias("seen")))
         rows, high = self._read([folder]).agg(F.count(F.lit(1)), F.max("loaded_at")).first()
         if not rows:
             return False
@@ -123,17 +128,18 @@ class TransactionStore:
         self.spark.createDataFrame([values], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits_path)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per transaction id the row with the greatest ``loaded_at``, and the ``loaded_at`` values seen.
 
     Rows equal in id and ``loaded_at`` are identical. The shuffle is on the
     transaction id, which spreads evenly however skewed recipients are.
     """
-    others = [c for c in SOURCE_COLUMNS if c not in ("transaction_id", "loaded_at")]
+    others = [c for c in SOURCE_COLUMNS if c in columns and c not in ("transaction_id", "loaded_at")]
     latest = rows.groupBy("transaction_id").agg(
         F.max(F.struct("loaded_at", *others)).alias("r"),
         # A set, not a list: copies of one version collapse map-side, so a
         # transaction filed many times never gathers its copies in one task.
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),
     )
-    return latest.select("transaction_id", "r.loaded_at", *[F.col(f"r.{c}") for c in others], "seen").select(*SOURCE_COLUMNS, "seen")
+    found = latest.select("transaction_id", "r.*", "seen")
+    return found.select(*[c for c in SOURCE_COLUMNS if c in found.columns], "seen")

@@ -116,3 +116,16 @@ def test_nothing_to_stream(spark, data_root, tmp_path):
     empty = str(tmp_path / "none.parquet")
     read_contributions(spark, table_path(f"{data_root}/sf0.001", "contributions")).limit(0).write.parquet(empty)
     assert stream_recipient_totals(spark, empty, str(tmp_path / "work")).count() == 0
+
+
+def test_batches_are_stored_without_a_shuffle(spark, data_root, tmp_path, monkeypatch, capsys):
+    folder = f"{data_root}/odd"
+    source = read_contributions(spark, table_path(folder, "contributions"))
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    with monkeypatch.context() as patch:
+        patch.setattr(import_module("ballotwise.streaming.store"), "_latest", None)
+        assert store.merge(source)
+    stored_table(store).explain()
+    plan = capsys.readouterr().out
+    assert "donor_entity_type" in plan and "recipient_committee_name" not in plan
+    assert _state(stored_table(store)) == _expected(folder)
