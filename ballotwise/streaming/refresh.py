@@ -89,7 +89,7 @@ def stream_recipient_totals(
         .start()
     )
     query.awaitTermination()
-    state = store.current()
+    state = store.current(["recipient_candidate_name", "transaction_amount"])
     if state is None:
         state = spark.createDataFrame([], CONTRIBUTIONS_SCHEMA)
     return write_and_reload(recipient_totals(state), f"{work_dir}/totals/{uuid.uuid4().hex}")

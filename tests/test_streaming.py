@@ -129,3 +129,10 @@ def test_batches_are_stored_without_a_shuffle(spark, data_root, tmp_path, monkey
     plan = capsys.readouterr().out
     assert "donor_entity_type" in plan and "recipient_committee_name" not in plan
     assert _state(stored_table(store)) == _expected(folder)
+
+
+def test_totals_read_only_the_columns_they_sum(spark, data_root, tmp_path, monkeypatch):
+    asked, current = [], TransactionStore.current
+    monkeypatch.setattr(TransactionStore, "current", lambda self, *columns: asked.append(current(self, *columns)) or asked[-1])
+    stream_recipient_totals(spark, f"{data_root}/sf0.001/contributions.parquet", str(tmp_path / "work"))
+    assert set(asked[-1].columns) == {"transaction_id", "recipient_candidate_name", "transaction_amount", "loaded_at", "seen"}
