@@ -84,6 +84,17 @@ def test_names_in_several_blocks(spark, monkeypatch):
     assert linkage.candidate_pairs(rec, bal).count() < 1.2 * len(found)
 
 
+def test_pairs_of_common_names_are_not_shuffled(spark):
+    # Made-up names: all share a long first name, so there are far more pairs than names.
+    names = [f"CHRISTOPHERSON {a}{b}" for a in "ABCDE" for b in "UVWXYZ"]
+    rec = spark.createDataFrame([(f"{n} LEE",) for n in names], "recipient_name string")
+    bal = spark.createDataFrame([(n,) for n in names], "ballot_name string")
+    pairs = linkage.candidate_pairs(rec, bal)
+    assert "hashpartitioning(recipient_name" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == pairs.distinct().count() == len(names) ** 2
+    assert {(r.recipient_name, r.ballot_name) for r in linkage.match_names(rec, bal).collect()} == {(f"{n} LEE", n) for n in names}
+
+
 def test_threshold_below_lossless_range_is_refused(spark):
     df = spark.createDataFrame([("A",)], "recipient_name string")
     with pytest.raises(ValueError):
