@@ -95,6 +95,16 @@ def test_pairs_of_common_names_are_not_shuffled(spark):
     assert {(r.recipient_name, r.ballot_name) for r in linkage.match_names(rec, bal).collect()} == {(f"{n} LEE", n) for n in names}
 
 
+def test_only_names_are_shuffled_to_find_pairs(spark):
+    # Made-up names.
+    rec = spark.createDataFrame([("LEE ANN",), ("BO RAY",)], "recipient_name string")
+    bal = spark.createDataFrame([("ANN LEE",), ("BO RAYE",)], "ballot_name string")
+    pairs = linkage.candidate_pairs(rec, bal)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 2
+    assert {tuple(p) for p in pairs.collect()} == {("LEE ANN", "ANN LEE"), ("BO RAY", "BO RAYE")}
+
+
 def test_threshold_below_lossless_range_is_refused(spark):
     df = spark.createDataFrame([("A",)], "recipient_name string")
     with pytest.raises(ValueError):
