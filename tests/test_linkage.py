@@ -95,6 +95,15 @@ def test_pairs_of_common_names_are_not_shuffled(spark):
     assert {(r.recipient_name, r.ballot_name) for r in linkage.match_names(rec, bal).collect()} == {(f"{n} LEE", n) for n in names}
 
 
+def test_names_in_all_parts_are_sent_once_for_each_core(spark):
+    # Made-up names, the same in every part of the table.
+    cores = spark.sparkContext.defaultParallelism
+    filings = spark.range(0, 400 * cores, 1, 4 * cores).selectExpr("concat('Lee, Ann ', id % 5) AS recipient_candidate_name")
+    names = linkage.recipient_names(filings)
+    assert f"Coalesce {cores}" in names._jdf.queryExecution().executedPlan().toString()
+    assert {r[0] for r in names.collect()} == {f"ANN {k} LEE" for k in range(5)}
+
+
 def test_only_names_are_shuffled_to_find_pairs(spark):
     # Made-up names.
     rec = spark.createDataFrame([("LEE ANN",), ("BO RAY",)], "recipient_name string")
